@@ -68,3 +68,9 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def cents(value: Column) -> Column:
     """value x 100 (in double arithmetic) rounded half away from zero, as whole cents."""
     return F.round(value * F.lit(100.0), 0).cast("bigint")
+
+
+def xxhash_fraction(*cols: Column) -> Column:
+    """A uniform draw in [0, 1) derived from a 64-bit hash of the columns."""
+    h = F.xxhash64(*cols)
+    return (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
