@@ -249,12 +249,16 @@ def pseudonymous_activity(parsed: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def protect_messages(parsed: DataFrame, salt: str = DEFAULT_SALT, mask_char: str = "X") -> DataFrame:
+def protect_messages(
+    parsed: DataFrame, salt: str = DEFAULT_SALT, mask_char: str = "X", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The landed, protected form of a message: salted id digest, masked category.
 
-    Person id, email, sender key and the raw payload are dropped.
+    Person id, email, sender key and the raw payload are dropped; columns of
+    ``keep`` are carried as they are.
     """
     return parsed.select(
+        *keep,
         "topic",
         "partition",
         "offset",
