@@ -43,12 +43,14 @@ def read_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return _typed(spark, base_dir)
 
 
-def land_records(typed: DataFrame, out: str, spark: SparkSession, run_id: str) -> MON.ObservedWrite:
+def land_records(
+    typed: DataFrame, data_path: str, lineage_path: str, spark: SparkSession, run_id: str
+) -> MON.ObservedWrite:
     """Write landed rows (partitioned by event date) and quarantined rows in one pass.
 
-    ``out/outcome=landed`` is the landed table and ``out/outcome=quarantined``
-    the quarantine with its bad columns; counts are observed during the write
-    and recorded as lineage.
+    ``data_path/outcome=landed`` is the landed table and
+    ``data_path/outcome=quarantined`` the quarantine with its bad columns;
+    counts are observed during the write and recorded as lineage.
     """
     marked = R.with_event_date(typed).withColumn(
         "outcome", F.when(R.is_landable(), "landed").otherwise("quarantined")
@@ -60,10 +62,10 @@ def land_records(typed: DataFrame, out: str, spark: SparkSession, run_id: str) -
             "landed": F.count_if(F.col("outcome") == "landed"),
             "quarantined": F.count_if(F.col("outcome") == "quarantined"),
         },
-        lambda df: write_table(df, f"{out}/data", partition_by=["outcome", "event_date"]),
+        lambda df: write_table(df, data_path, partition_by=["outcome", "event_date"]),
     )
     MON.record_lineage(
-        spark, f"{out}/lineage", run_id, "land_csv_records", typed.columns,
+        spark, lineage_path, run_id, "land_csv_records", typed.columns,
         written.metrics["rows"],
         {k: written.metrics[k] for k in ("landed", "quarantined")},
     )
@@ -86,7 +88,7 @@ def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records landed by event date; failing lines quarantined."""
     out = new_work_dir(spark, "land_csv_records")
-    land_records(_typed(spark, base_dir), out, spark, MON.new_run_id())
+    land_records(_typed(spark, base_dir), f"{out}/data", f"{out}/lineage", spark, MON.new_run_id())
     return read_landed(spark, f"{out}/data")
 
 
@@ -200,3 +202,57 @@ def stage_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics observed while the protected batch was written."""
     run = _secure_batch(spark, base_dir)
     return spark.read.parquet(run.metrics)
+
+
+def land_new_files(
+    spark: SparkSession, text_records: DataFrame, root: str, max_files: int | None = None
+) -> int:
+    """Land the source files not landed before (oldest names first); returns how many.
+
+    Each run writes under ``root/data/run=<id>`` and then appends its file
+    names to ``root/landed_files``, the record that commits the run. Readers
+    only see committed runs, so a run stopped before its commit is invisible
+    and its files are landed again by the next run.
+    """
+    files_path = f"{root}/landed_files"
+    try:
+        done = spark.read.parquet(files_path).select("source_file")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        done = spark.createDataFrame([], "source_file STRING")
+    pending = text_records.select("source_file").distinct().join(done, "source_file", "left_anti")
+    if max_files:
+        pending = pending.orderBy("source_file").limit(max_files)
+    run_id = MON.new_run_id()
+    staged = f"{root}/runs/{run_id}/files"
+    pending.write.mode("overwrite").parquet(staged)
+    files = spark.read.parquet(staged)
+    n_files = files.count()
+    if n_files == 0:
+        return 0
+    batch = text_records.join(files, "source_file", "left_semi")
+    land_records(R.type_records(batch), f"{root}/data/run={run_id}", f"{root}/lineage", spark, run_id)
+    files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(files_path)
+    return n_files
+
+
+def read_committed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The landed table over all committed runs."""
+    schema = LANDED_SCHEMA + ", run STRING, outcome STRING"
+    committed = spark.read.parquet(f"{root}/landed_files").select("run").distinct()
+    data = spark.read.schema(schema).parquet(f"{root}/data")
+    return (
+        data.filter(F.col("outcome") == "landed")
+        .join(committed, "run", "left_semi")
+        .select(*LANDED_COLUMNS)
+    )
+
+
+def incremental_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land record files as they arrive; a rerun lands only files not landed yet."""
+    root = new_work_dir(spark, "incremental_landing")
+    text = _text_records(spark, base_dir)
+    while land_new_files(spark, text, root):
+        pass
+    return read_committed_landing(spark, root)

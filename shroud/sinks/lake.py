@@ -58,15 +58,21 @@ def publish_table(
     table: str,
     database: str = "default",
     fmt: str = "parquet",
+    location: str | None = None,
 ) -> DataFrame:
     """Copy a table path into a managed catalog table, replacing an older one.
 
-    The database is created if missing. Names are passed as identifiers
-    (``IDENTIFIER(:name)``), never pasted into SQL text.
+    The database is created if missing (at ``location`` when given). Names are
+    passed as identifiers (``IDENTIFIER(:name)``) or quoted, never pasted into
+    SQL text.
     """
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
-    qualified = f"{database}.{table}"
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": qualified})
+    if location:
+        spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db) LOCATION :loc",
+            args={"db": database, "loc": location},
+        )
+    else:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
     spark.read.format(fmt).load(path).write.format(fmt).mode("overwrite").saveAsTable(
         _quoted(database, table)
     )
@@ -95,16 +101,23 @@ def write_jdbc(
     mode: str = "overwrite",
     batch_size: int = 10000,
     num_partitions: int | None = None,
+    varchar_length: int | None = 32672,
 ) -> None:
-    """Write ``df`` to a database table in batches from every partition."""
+    """Write ``df`` to a database table in batches from every partition.
+
+    ``varchar_length`` declares string columns as VARCHAR of that length; None
+    keeps the dialect's default text type (needed on Derby, whose dialect binds
+    NULL strings as CLOB, which a VARCHAR column refuses).
+    """
     writer = (
         df.write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
         .option("batchsize", str(batch_size))
-        .option("createTableColumnTypes", jdbc_string_types(df))
         .mode(mode)
     )
+    if varchar_length:
+        writer = writer.option("createTableColumnTypes", jdbc_string_types(df, varchar_length))
     if num_partitions:
         writer = writer.option("numPartitions", str(num_partitions))
     for key, value in (properties or {}).items():

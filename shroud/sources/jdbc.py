@@ -22,10 +22,20 @@ def _reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None,
 
 
 def key_bounds(
-    spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str] | None = None
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    properties: Mapping[str, str] | None = None,
+    quote: str = '"',
 ) -> tuple[int | None, int | None]:
-    """Min and max of a key column, computed by the database."""
-    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    """Min and max of a key column, computed by the database.
+
+    The column is quoted (ANSI double quotes by default), since Spark creates
+    tables with quoted, case-preserving column names.
+    """
+    name = f"{quote}{column}{quote}"
+    query = f"SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}"
     row = _reader(spark, url, properties, 10).option("query", query).load().first()
     return (row[0], row[1]) if row else (None, None)
 
