@@ -21,8 +21,14 @@ def parse_json_payload(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the payload parsed and its top level is an object."""
+def is_json_object(payload: Column, text: Column | None = None) -> Column:
+    """True when the payload parsed and its top level is an object.
+
+    With the source ``text`` the check is its first non-blank character, which
+    for valid JSON decides the kind without walking the value.
+    """
+    if text is not None:
+        return payload.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
     return F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
 
 

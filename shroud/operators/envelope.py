@@ -105,7 +105,7 @@ def parse_envelope(df: DataFrame, keep_payload: bool = False) -> DataFrame:
         P.parse_json_payload(raw_value).alias("payload"),
     )
     payload = F.col("payload")
-    ok = P.is_json_object(payload)
+    ok = P.is_json_object(payload, F.col("raw_value"))
     columns = [
         "topic",
         "partition",

@@ -29,12 +29,24 @@ def distinct_messages(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(MESSAGE_KEY)
 
 
+def keep_after_dedup(rows: DataFrame, cond) -> DataFrame:
+    """Each message once, then only rows meeting ``cond``.
+
+    The condition is computed as a column before the dedup and applied after
+    it: a filter on parsed fields placed first would be pushed under the
+    shuffle into the scan and evaluate the JSON parse a second time. Copies of
+    a message are byte-equal, so their flags agree.
+    """
+    flagged = rows.withColumn("_keep", cond)
+    return distinct_messages(flagged).filter(F.col("_keep")).drop("_keep")
+
+
 def typed_messages(parsed: DataFrame, require: str | None = None) -> DataFrame:
     """Parsed rows with a JSON-object payload (and ``require`` not NULL), each message once."""
     cond = F.col("parse_ok")
     if require:
         cond = cond & F.col(require).isNotNull()
-    return distinct_messages(parsed.filter(cond))
+    return keep_after_dedup(parsed, F.coalesce(cond, F.lit(False)))
 
 
 def offset_gap_report(envelope: DataFrame) -> DataFrame:
@@ -166,14 +178,17 @@ def heavy_hitter_keys(envelope: DataFrame, min_share: float = 0.01) -> DataFrame
     )
 
 
-def approx_distinct_keys(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(col, lg_k: int = 14):
+    """HyperLogLog (DataSketches, 2^lg_k buckets, ~0.8% error at 14) distinct estimate."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_keys(parsed: DataFrame) -> DataFrame:
     """Per broker day: exact rows, HyperLogLog estimates of distinct senders and persons."""
     return parsed.groupBy(utc_date(F.col("broker_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("source_key", rsd).cast("double").alias("sources_est"),
-        F.approx_count_distinct(F.when(F.col("parse_ok"), F.col("person_id")), rsd)
-        .cast("double")
-        .alias("persons_est"),
+        distinct_estimate(F.col("source_key")).alias("sources_est"),
+        distinct_estimate(F.when(F.col("parse_ok"), F.col("person_id"))).alias("persons_est"),
     )
 
 
@@ -202,8 +217,9 @@ def protected_daily_rollup(parsed: DataFrame, salt: str = DEFAULT_SALT) -> DataF
     in clear; distinct digests count the same as distinct clear values. The
     email field is never selected.
     """
-    hashed = parsed.filter(F.col("parse_ok") & F.col("event_time").isNotNull()).select(
+    hashed = parsed.select(
         *MESSAGE_KEY,
+        F.coalesce(F.col("parse_ok") & F.col("event_time").isNotNull(), F.lit(False)).alias("_ok"),
         utc_date(F.col("event_time")).alias("day"),
         normalize_category(F.col("category")).alias("category"),
         salted_sha256(F.col("source_key"), salt).alias("source_digest"),
@@ -212,6 +228,7 @@ def protected_daily_rollup(parsed: DataFrame, salt: str = DEFAULT_SALT) -> DataF
     )
     return (
         distinct_messages(hashed)
+        .filter(F.col("_ok"))
         .groupBy("day", "category")
         .agg(
             F.count(F.lit(1)).alias("n_messages"),

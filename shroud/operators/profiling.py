@@ -50,15 +50,26 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and NULLs, HyperLogLog estimate of distinct values."""
+def _sketchable(f) -> F.Column:
+    """A value as a type the HLL sketch takes (int, bigint, string, binary), order-free and exact."""
+    if f.dataType.simpleString() in ("int", "bigint", "string", "binary"):
+        return F.col(f.name)
+    return F.col(f.name).cast("string")
+
+
+def approx_column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per column: exact rows and NULLs, HyperLogLog estimate of distinct values.
+
+    DataSketches HLL keeps a compact binary sketch per column (2^lg_k buckets,
+    ~0.8% standard error at 14), so all columns fold into one cheap pass.
+    """
     aggs = []
-    for name in df.columns:
-        c = F.col(name)
+    for f in df.schema.fields:
+        c = F.col(f.name)
         aggs += [
-            F.count(F.lit(1)).alias(f"{name}__n_rows"),
-            F.count_if(c.isNull()).alias(f"{name}__n_null"),
-            F.approx_count_distinct(c, rsd).cast("double").alias(f"{name}__distinct_est"),
+            F.count(F.lit(1)).alias(f"{f.name}__n_rows"),
+            F.count_if(c.isNull()).alias(f"{f.name}__n_null"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f), lg_k)).cast("double").alias(f"{f.name}__distinct_est"),
         ]
     wide = df.agg(*aggs)
     return _unpivot(wide, df.columns, {"n_rows": "", "n_null": "", "distinct_est": ""})

@@ -9,7 +9,7 @@ from shroud.operators import envelope as E
 from shroud.operators import messages as M
 from shroud.session import new_work_dir
 from shroud.sinks.lake import write_table
-from shroud.sources.tables import read_table
+from shroud.sources.tables import read_table, spread
 
 MESSAGES = "raw_messages"
 
@@ -19,7 +19,7 @@ def _envelope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, base_dir: str, keep_payload: bool = False) -> DataFrame:
-    return E.parse_envelope(_envelope(spark, base_dir), keep_payload=keep_payload)
+    return E.parse_envelope(spread(_envelope(spark, base_dir)), keep_payload=keep_payload)
 
 
 def decode_envelope(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -203,7 +203,7 @@ def parse_pages(log: DataFrame) -> ParsedPages:
     n_records = (
         F.when(reason.isNotNull(), F.lit(0))
         .when(F.col("rows").isNotNull(), F.size("rows"))
-        .otherwise(F.coalesce(F.element_at(sizes, 1), F.lit(0)))
+        .otherwise(F.coalesce(F.try_element_at(sizes, F.lit(1)), F.lit(0)))
     )
     pages = staged.select(
         "url", "page", "request_id", reason.alias("reason"), n_records.alias("n_records"), "rows", "cols"
@@ -226,7 +226,12 @@ def parse_pages(log: DataFrame) -> ParsedPages:
             "url",
             "page",
             F.col("i").cast("int").alias("record_index"),
-            *_typed_record({f: F.try_element_at(F.col("cols")[f], F.col("i") + 1) for f in RECORD_FIELDS}),
+            *_typed_record(
+                {
+                    f: F.try_element_at(F.try_element_at(F.col("cols"), F.lit(f)), F.col("i") + 1)
+                    for f in RECORD_FIELDS
+                }
+            ),
         )
     )
     records = from_list.unionByName(from_columns)

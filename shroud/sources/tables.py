@@ -12,3 +12,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame that has fewer partitions than the cluster has cores.
+
+    A small file with few row groups scans as one or two tasks, which leaves a
+    CPU-heavy projection (JSON typing, hashing, regular expressions) on one
+    core. Large inputs already scan as many splits and are returned as they are,
+    so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
