@@ -175,3 +175,20 @@ def test_write_table_round_trip(spark, scratch):
     write_table(df, f"{scratch}/t", partition_by=["category"])
     back = spark.read.schema("k int, category string").parquet(f"{scratch}/t")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_subscription_from_latest_lands_only_new_messages(spark, tiny_dir, scratch):
+    from shroud.plans.lake import subscribe_from_latest
+
+    topic = f"{scratch}/topic"
+    raw = spark.read.parquet(f"{tiny_dir}/raw_messages.parquet")
+    old = raw.filter(F.col("offset") < 20)
+    new = raw.filter(F.col("offset") >= 20)
+    old.coalesce(1).write.parquet(topic)
+    root = f"{scratch}/subscription"
+    first = spark.read.parquet(subscribe_from_latest(spark, topic, None, root))
+    assert first.count() == 0
+    new.coalesce(1).write.mode("append").parquet(topic)
+    landed = spark.read.parquet(subscribe_from_latest(spark, topic, None, root))
+    assert landed.exceptAll(E.decode_envelope(new)).count() == 0
+    assert E.decode_envelope(new).exceptAll(landed).count() == 0
