@@ -18,7 +18,6 @@ last committed version and a half-written version is simply rewritten.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,15 +72,24 @@ def upsert(
     columns: Sequence[str] | None = None,
     check: bool = True,
     null_safe: bool = False,
+    broadcast_source: bool = False,
 ) -> DataFrame:
     """Update matched rows with every source column, insert the rest, delete nothing.
 
     ``null_safe`` makes NULL keys match each other, for result tables whose
     NULL key is a group of its own rather than an unknown.
+
+    By default the merge is one full outer join, which shuffles both sides on
+    the key (AQE splits skewed keys). ``broadcast_source`` is for a small change
+    set against a very large table: once a bounded count proves the source
+    small, it is broadcast and the target is read map-side without a shuffle.
+    It costs a few more, smaller jobs, so it only pays off on large targets.
     """
     columns = list(columns or target.columns)
     if check:
         check_single_match(target, source, keys)
+    if broadcast_source and not null_safe and source_rows_bound(source) is not None:
+        return _upsert_small_source(target, source, keys, columns)
     t = target.select(*columns, F.lit(True).alias("_in_target"))
     s = source.select(*columns, F.lit(True).alias("_in_source"))
     joined = t.join(s, _key_match(t, s, keys, null_safe), "full_outer")
@@ -89,6 +97,36 @@ def upsert(
     return joined.select(*[F.when(from_source, s[c]).otherwise(t[c]).alias(c) for c in columns])
 
 
+# Change sets up to this many rows are broadcast instead of shuffling the target.
+SMALL_SOURCE_ROWS = 1_000_000
+
+
+def source_rows_bound(source: DataFrame, limit: int = SMALL_SOURCE_ROWS) -> int | None:
+    """The source's row count when it is at most ``limit`` (read with a bounded count), else None."""
+    n = source.limit(limit + 1).count()
+    return n if n <= limit else None
+
+
+def _upsert_small_source(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The same upsert with the (proven small) source broadcast.
+
+    The target is read map-side twice and never shuffled: once joined to the
+    source to update matched rows, once to find which source keys matched so
+    the rest can be inserted.
+    """
+    s = F.broadcast(source.select(*columns, F.lit(True).alias("_in_source")))
+    t = target.select(*columns)
+    updated = t.join(s, _key_match(t, s, keys), "left").select(
+        *[F.when(s["_in_source"].isNotNull(), s[c]).otherwise(t[c]).alias(c) for c in columns]
+    )
+    source_keys = F.broadcast(source.select(*keys).distinct())
+    matched = t.join(source_keys, list(keys), "left_semi").select(*keys).distinct()
+    inserted = source.select(*columns).join(F.broadcast(matched), list(keys), "left_anti")
+    return updated.unionByName(inserted)
+
+
 def upsert_if_newer(
     target: DataFrame,
     source: DataFrame,
@@ -153,11 +191,12 @@ class VersionedTable:
         """Write the version's data, then record it; returns the committed data."""
         path = self.path_of(version)
         df.write.mode("overwrite").parquet(path)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame(
-            [(int(version), path, now)], "version BIGINT, path STRING, committed_at TIMESTAMP"
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
-        return self.spark.read.parquet(path)
+        self.spark.range(1).select(
+            F.lit(int(version)).cast("bigint").alias("version"),
+            F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"),
+        ).write.mode("append").parquet(self.log_path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def apply_batches(

@@ -41,7 +41,9 @@ def topic_spec(base_dir: str, max_files_per_trigger: int | None = None) -> dict:
 
 
 def _raw_stream(spark: SparkSession, folder: str, glob: str | None = TOPIC_FILES, max_files: int | None = None) -> DataFrame:
-    return bus.read_landed_topic_stream(spark, folder, glob, max_files)
+    return bus.read_landed_topic_stream(
+        spark, folder, glob, max_files, min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def land(df: DataFrame, root: str, partition_by=None) -> str:

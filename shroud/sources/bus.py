@@ -21,8 +21,13 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     fail_on_data_loss: bool = True,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a Kafka topic as a stream (needs the Kafka connector on the classpath)."""
+    """Subscribe to a Kafka topic as a stream (needs the Kafka connector on the classpath).
+
+    ``min_partitions`` splits large topic partitions over more tasks, so a
+    topic with few partitions still uses the whole cluster.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -32,6 +37,8 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
@@ -41,11 +48,14 @@ def read_landed_topic_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     latest_first: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the envelope files of a folder, oldest first (``earliest`` offsets).
 
     ``latest_first`` with ``max_files_per_trigger=1`` starts from the newest
-    file, the closest a file log gets to Kafka's ``latest``.
+    file. ``min_partitions`` plays the role of Kafka's ``minPartitions``: a
+    micro-batch read from few large files is spread round-robin over that many
+    tasks before the per-row parsing.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
@@ -54,7 +64,8 @@ def read_landed_topic_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if latest_first:
         reader = reader.option("latestFirst", "true")
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def read_landed_topic(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:

@@ -102,3 +102,15 @@ def test_adaptive_alerts_against_brute_force(spark):
     got = AL.adaptive_alerts(df).collect()
     assert {r["run_id"] for r in got} == expected
     assert all(r["metric"] == "lat" for r in got)
+
+
+@pytest.mark.parametrize(
+    "target,source",
+    [
+        ([(1, "a"), (2, "b"), (None, "n"), (2, "b2")], [(2, "B"), (3, "C"), (None, "m")]),
+        ([(1, "a")], [(1, None), (4, "d")]),
+    ],
+)
+def test_broadcast_upsert_equals_shuffle_upsert(spark, target, source):
+    t, s = spark.createDataFrame(target, KV), spark.createDataFrame(source, KV)
+    assert rows(MG.upsert(t, s, ["k"], broadcast_source=True)) == rows(MG.upsert(t, s, ["k"]))
