@@ -15,10 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shroud.functions.text import normalize_name
@@ -78,15 +76,54 @@ def train_failure_model(
     model = _pipeline(features).fit(labeled.filter(~holdout))
     test = labeled.filter(holdout)
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("failure").alias("k")).first()
-    auc = None
+    fitted = FailureModel(model, list(features), None, int(counts["n"]))
     if counts["n"] > 0 and counts["k"] == 2:
-        auc = BinaryClassificationEvaluator(labelCol="failure", rawPredictionCol="rawPrediction").evaluate(
-            model.transform(test)
-        )
-    return FailureModel(model, list(features), auc, int(counts["n"]))
+        scored = test.select(failure_probability(fitted).alias("score"), "failure")
+        fitted.holdout_auc = area_under_roc(scored, "score", "failure")
+    return fitted
+
+
+def failure_probability(fitted: FailureModel) -> Column:
+    """The model's failure probability as a native expression.
+
+    Logistic regression is ``sigmoid(b + w . x)`` over the imputed features and
+    their missing flags; writing it out from the fitted intercept, weights and
+    imputation means keeps scoring inside generated code (no UDF) and works in
+    any session.
+    """
+    imputer, _, lr = fitted.model.stages
+    means = imputer.surrogateDF.first().asDict()
+    weights = lr.coefficients.toArray().tolist()
+    k = len(fitted.features)
+    linear = F.lit(float(lr.intercept))
+    for i, f in enumerate(fitted.features):
+        filled = F.coalesce(F.col(f), F.lit(float(means[f])))
+        missing = F.col(f).isNull().cast("double")
+        linear = linear + F.lit(weights[i]) * filled + F.lit(weights[k + i]) * missing
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+
+
+def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
+    """Exact area under the ROC curve: P(positive scores above negative), ties counting half.
+
+    Rows are first reduced to one row per distinct score with its positive and
+    negative counts; the running count of negatives below each score is a
+    window over that (much smaller) summary.
+    """
+    per_score = scored.groupBy(score).agg(
+        F.sum(F.col(label)).alias("pos"), F.sum(F.lit(1.0) - F.col(label)).alias("neg")
+    )
+    below = F.coalesce(
+        F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)
+    )
+    totals = per_score.select(
+        (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("wins"), "pos", "neg"
+    ).agg(F.sum("wins").alias("wins"), F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    if not totals["p"] or not totals["n"]:
+        return None
+    return float(totals["wins"] / (totals["p"] * totals["n"]))
 
 
 def score_runs(fitted: FailureModel, runs: DataFrame) -> DataFrame:
     """p_failure for every run."""
-    scored = fitted.model.transform(_with_missing_flags(runs, fitted.features))
-    return scored.select("run_id", vector_to_array("probability")[1].alias("p_failure"))
+    return runs.select("run_id", failure_probability(fitted).alias("p_failure"))
