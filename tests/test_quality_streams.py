@@ -125,8 +125,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
-        if out[c].dtype == object:
-            out[c] = out[c].astype(str)
+        if not pd.api.types.is_float_dtype(out[c]) and not pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].astype(object).map(lambda v: None if pd.isna(v) else v).astype(str)
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 
 
@@ -134,6 +134,10 @@ JOBS = {
     "offset_gap_report": (messages.offset_gap_report, ["raw_messages"]),
     "top_message_keys": (messages.top_message_keys, ["raw_messages"]),
     "decode_envelope": (messages.decode_envelope, ["raw_messages"]),
+    "stream_parse_payload": (messages.stream_parse_payload, ["raw_messages"]),
+    "late_message_report": (messages.late_message_report, ["raw_messages"]),
+    "protected_daily_rollup": (messages.protected_daily_rollup, ["raw_messages"]),
+    "pseudonymous_activity": (messages.pseudonymous_activity, ["raw_messages", "profiles"]),
     "metric_daily_summary": (quality.metric_daily_summary, ["run_metrics"]),
     "column_profile": (quality.column_profile, ["profiles"]),
     "hash_column": (profiles.hash_column, ["profiles"]),
@@ -149,6 +153,10 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     expected = _duck(small_dir, tables).execute(reference_sql()[name]).df()
     got = job(spark, small_dir).toPandas()
     assert list(got.columns) == list(expected.columns)
+    for c in got.columns:
+        if pd.api.types.is_float_dtype(got[c]) or pd.api.types.is_float_dtype(expected[c]):
+            got[c] = pd.to_numeric(got[c]).astype(float)
+            expected[c] = pd.to_numeric(expected[c]).astype(float)
     g, e = _normalize(got), _normalize(expected)
     assert len(g) == len(e)
     for c in g.columns:
