@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Column:
+def _key_match(left: str, right: str, keys: Sequence[str], null_safe: bool = False) -> Column:
+    """Key equality between two aliased sides (aliases keep self-derived frames unambiguous)."""
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]
+        lc, rc = F.col(f"{left}.{k}"), F.col(f"{right}.{k}")
+        c = lc.eqNullSafe(rc) if null_safe else lc == rc
         cond = c if cond is None else cond & c
     return cond
 
@@ -90,11 +92,13 @@ def upsert(
         check_single_match(target, source, keys)
     if broadcast_source and not null_safe and source_rows_bound(source) is not None:
         return _upsert_small_source(target, source, keys, columns)
-    t = target.select(*columns, F.lit(True).alias("_in_target"))
-    s = source.select(*columns, F.lit(True).alias("_in_source"))
-    joined = t.join(s, _key_match(t, s, keys, null_safe), "full_outer")
-    from_source = s["_in_source"].isNotNull()
-    return joined.select(*[F.when(from_source, s[c]).otherwise(t[c]).alias(c) for c in columns])
+    t = target.select(*columns, F.lit(True).alias("_in_target")).alias("_t")
+    s = source.select(*columns, F.lit(True).alias("_in_source")).alias("_s")
+    joined = t.join(s, _key_match("_t", "_s", keys, null_safe), "full_outer")
+    from_source = F.col("_s._in_source").isNotNull()
+    return joined.select(
+        *[F.when(from_source, F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}")).alias(c) for c in columns]
+    )
 
 
 # Change sets up to this many rows are broadcast instead of shuffling the target.
@@ -116,10 +120,13 @@ def _upsert_small_source(
     source to update matched rows, once to find which source keys matched so
     the rest can be inserted.
     """
-    s = F.broadcast(source.select(*columns, F.lit(True).alias("_in_source")))
-    t = target.select(*columns)
-    updated = t.join(s, _key_match(t, s, keys), "left").select(
-        *[F.when(s["_in_source"].isNotNull(), s[c]).otherwise(t[c]).alias(c) for c in columns]
+    s = F.broadcast(source.select(*columns, F.lit(True).alias("_in_source")).alias("_s"))
+    t = target.select(*columns).alias("_t")
+    updated = t.join(s, _key_match("_t", "_s", keys), "left").select(
+        *[
+            F.when(F.col("_s._in_source").isNotNull(), F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}")).alias(c)
+            for c in columns
+        ]
     )
     source_keys = F.broadcast(source.select(*keys).distinct())
     matched = t.join(source_keys, list(keys), "left_semi").select(*keys).distinct()
@@ -144,14 +151,16 @@ def upsert_if_newer(
     carried = list(columns) + [c for c in order if c not in columns] + ([row_id] if row_id not in columns and row_id not in order else [])
     newest = latest_per_key(source.select(*carried), key, order, once_by=row_id)
     keyed_src = newest.filter(F.col(key).isNotNull())
-    t = target.select(*carried, F.lit(True).alias("_in_target"))
-    s = keyed_src.select(*carried, F.lit(True).alias("_in_source"))
-    joined = t.join(s, t[key] == s[key], "full_outer")
-    t_order = F.struct(*[t[c] for c in order])
-    s_order = F.struct(*[s[c] for c in order])
-    older_target = t["_in_target"].isNull() | t[order[0]].isNull() | (s_order > t_order)
-    take_source = s["_in_source"].isNotNull() & older_target
-    merged = joined.select(*[F.when(take_source, s[c]).otherwise(t[c]).alias(c) for c in carried])
+    t = target.select(*carried, F.lit(True).alias("_in_target")).alias("_t")
+    s = keyed_src.select(*carried, F.lit(True).alias("_in_source")).alias("_s")
+    joined = t.join(s, _key_match("_t", "_s", [key]), "full_outer")
+    t_order = F.struct(*[F.col(f"_t.{c}") for c in order])
+    s_order = F.struct(*[F.col(f"_s.{c}") for c in order])
+    older_target = F.col("_t._in_target").isNull() | F.col(f"_t.{order[0]}").isNull() | (s_order > t_order)
+    take_source = F.col("_s._in_source").isNotNull() & older_target
+    merged = joined.select(
+        *[F.when(take_source, F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}")).alias(c) for c in carried]
+    )
     null_src = newest.filter(F.col(key).isNull())
     known = target.filter(F.col(key).isNull()).select(row_id)
     fresh_nulls = null_src.join(known, row_id, "left_anti").select(*carried)

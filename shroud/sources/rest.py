@@ -38,11 +38,16 @@ RECORD_FIELDS = ["id", "timestamp", "value", "category", "is_active"]
 
 
 def http_get(url: str, timeout_s: float) -> tuple[int, str, str]:
-    """One GET; returns (status, content type, body text)."""
+    """One GET; returns (status, content type, body text).
+
+    ``file://`` URLs are served too (status 200), which replays archived pages.
+    """
     req = urllib.request.Request(url, method="GET")
     try:
         with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-            return resp.status, resp.headers.get("Content-Type", ""), resp.read().decode("utf-8", "replace")
+            status = getattr(resp, "status", None) or 200
+            ctype = resp.headers.get("Content-Type", "") if resp.headers else ""
+            return status, ctype, resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, err.headers.get("Content-Type", ""), err.read().decode("utf-8", "replace")
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shroud.operators.merge import VersionedTable, upsert
@@ -141,11 +142,27 @@ def keyed_upsert_sink(
     return handle
 
 
-def read_epoch_folders(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path).drop("batch")
+def start_result_sink(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    output_mode: str = "complete",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """A stream in ``complete`` or ``update`` mode written per micro-batch.
+
+    Each micro-batch lands in ``path/batch=<id>`` (a replay overwrites its own
+    folder). In complete mode the newest folder is the whole result
+    (``read_latest_batch``); in update mode the folders hold the changed rows.
+    """
+    return start_batch_sink(df, epoch_folder_writer(path), checkpoint, output_mode, available_now)
+
+
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The newest micro-batch folder written by ``start_result_sink``."""
+    batches = spark.read.parquet(path)
+    latest = batches.select(F.max("batch")).scalar()
+    return batches.filter(F.col("batch") == latest).drop("batch")
 
 
 def latest_committed(table: VersionedTable, empty_schema) -> DataFrame:

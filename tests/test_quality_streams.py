@@ -200,3 +200,40 @@ def test_subscription_from_latest_lands_only_new_messages(spark, tiny_dir, scrat
     landed = spark.read.parquet(subscribe_from_latest(spark, topic, None, root))
     assert landed.exceptAll(E.decode_envelope(new)).count() == 0
     assert E.decode_envelope(new).exceptAll(landed).count() == 0
+
+
+def test_hourly_counts_stream_equals_batch(spark, tiny_dir, scratch):
+    from shroud.functions.parsing import seconds_between, utc_hour_start
+    from shroud.functions.text import normalize_category
+    from shroud.operators import merge as MG
+
+    topic = f"{scratch}/topic"
+    raw = _split_topic(spark, tiny_dir, topic)
+    parsed_stream = E.parse_envelope(bus.read_landed_topic_stream(spark, topic, None, 1))
+    table = MG.VersionedTable(spark, f"{scratch}/hours")
+    counts = J.hourly_counts(parsed_stream, watermark="4 hours")
+    sink = S.keyed_upsert_sink(table, ["window_start", "category"], streams.WINDOW_COLUMNS)
+    S.run_to_completion(S.start_batch_sink(counts, sink, f"{scratch}/hours_cp", output_mode="update"))
+    got = table.read().select(*streams.WINDOW_COLUMNS)
+
+    p = E.parse_envelope(raw).dropDuplicates(["topic", "partition", "offset"])
+    on_time = p.filter(
+        F.col("parse_ok") & F.col("event_time").isNotNull()
+        & (seconds_between(F.col("broker_time"), F.col("event_time")) <= 3600)
+    )
+    expected = on_time.groupBy(
+        utc_hour_start(F.col("event_time")).alias("window_start"), normalize_category(F.col("category")).alias("category")
+    ).agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("source_key").alias("n_sources"), F.sum("value").alias("value_sum"))
+    expected = expected.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "category", "n_messages", "n_sources", "value_sum",
+    )
+    key = ["window_start", "category"]
+    g = {tuple(r[k] for k in key): r for r in got.collect()}
+    e = {tuple(r[k] for k in key): r for r in expected.collect()}
+    assert g.keys() == e.keys()
+    for k in e:
+        assert (g[k]["n_messages"], g[k]["n_sources"]) == (e[k]["n_messages"], e[k]["n_sources"]), k
+        assert (g[k]["value_sum"] is None) == (e[k]["value_sum"] is None)
+        if e[k]["value_sum"] is not None:
+            assert abs(g[k]["value_sum"] - e[k]["value_sum"]) < 1e-6
