@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shroud.operators import envelope as E
 from shroud.operators import profiling as PF
 from shroud.operators import quality as Q
-from shroud.plans import messages, profiles, quality, streams
+from shroud.plans import changes, messages, profiles, quality, streams
 from shroud.plans.reference_sql import reference_sql
 from shroud.sinks.lake import write_table
 from shroud.sources import bus
@@ -138,6 +138,12 @@ JOBS = {
     "late_message_report": (messages.late_message_report, ["raw_messages"]),
     "protected_daily_rollup": (messages.protected_daily_rollup, ["raw_messages"]),
     "pseudonymous_activity": (messages.pseudonymous_activity, ["raw_messages", "profiles"]),
+    "payload_quarantine": (messages.payload_quarantine, ["raw_messages"]),
+    "upsert_profiles": (changes.upsert_profiles, ["profiles", "profile_changes"]),
+    "upsert_change_summary": (changes.upsert_change_summary, ["profiles", "profile_changes"]),
+    "email_domain_summary": (profiles.email_domain_summary, ["profiles"]),
+    "duplicate_key_report": (quality.duplicate_key_report, list(quality.TABLE_KEYS)),
+    "repeated_rows_report": (quality.repeated_rows_report, quality.REPEAT_TABLES),
     "metric_daily_summary": (quality.metric_daily_summary, ["run_metrics"]),
     "column_profile": (quality.column_profile, ["profiles"]),
     "hash_column": (profiles.hash_column, ["profiles"]),
