@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shroud.operators import envelope as E
 from shroud.operators import profiling as PF
 from shroud.operators import quality as Q
-from shroud.plans import changes, messages, profiles, quality, streams
+from shroud.plans import changes, lake, landing, messages, profiles, quality, streams
 from shroud.plans.reference_sql import reference_sql
 from shroud.sinks.lake import write_table
 from shroud.sources import bus
@@ -144,6 +144,22 @@ JOBS = {
     "email_domain_summary": (profiles.email_domain_summary, ["profiles"]),
     "duplicate_key_report": (quality.duplicate_key_report, list(quality.TABLE_KEYS)),
     "repeated_rows_report": (quality.repeated_rows_report, quality.REPEAT_TABLES),
+    "stream_to_table": (streams.stream_to_table, ["raw_messages"]),
+    "stream_ingest_by_spec": (streams.stream_ingest_by_spec, ["raw_messages"]),
+    "stream_preview": (streams.stream_preview, ["raw_messages"]),
+    "stream_catch_up_restart": (streams.stream_catch_up_restart, ["raw_messages"]),
+    "stream_dedup_redeliveries": (streams.stream_dedup_redeliveries, ["raw_messages"]),
+    "write_lake_table": (lake.write_lake_table, ["raw_messages"]),
+    "publish_catalog_table": (lake.publish_catalog_table, ["raw_messages"]),
+    "protect_profiles": (profiles.protect_profiles, ["profiles"]),
+    "publish_protected_profiles": (lake.publish_protected_profiles, ["profiles"]),
+    "export_profiles_jdbc": (lake.export_profiles_jdbc, ["profiles"]),
+    "read_profiles_jdbc": (lake.read_profiles_jdbc, ["profiles"]),
+    "batch_ingest_by_spec": (landing.batch_ingest_by_spec, ["landing_records"]),
+    "secure_batch_ingest": (landing.secure_batch_ingest, ["landing_records"]),
+    "access_control": (profiles.access_control, ["profiles", "access_grants"]),
+    "token_collision_check": (profiles.token_collision_check, ["profiles", "profile_changes"]),
+    "adaptive_threshold_alerts": (quality.adaptive_threshold_alerts, ["run_metrics"]),
     "metric_daily_summary": (quality.metric_daily_summary, ["run_metrics"]),
     "column_profile": (quality.column_profile, ["profiles"]),
     "hash_column": (profiles.hash_column, ["profiles"]),
