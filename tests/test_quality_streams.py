@@ -119,6 +119,8 @@ def _duck(base_dir, tables):
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if out[c].dtype == object and out[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, (str, bytes))).any():
+            out[c] = out[c].map(lambda v: str(list(v)) if v is not None else None)
         if out[c].dtype == object and out[c].map(lambda v: isinstance(v, datetime.date)).any():
             out[c] = pd.to_datetime(out[c])
         if isinstance(out[c].dtype, pd.DatetimeTZDtype):
@@ -160,6 +162,11 @@ JOBS = {
     "access_control": (profiles.access_control, ["profiles", "access_grants"]),
     "token_collision_check": (profiles.token_collision_check, ["profiles", "profile_changes"]),
     "adaptive_threshold_alerts": (quality.adaptive_threshold_alerts, ["run_metrics"]),
+    "read_csv_records": (landing.read_csv_records, ["landing_records"]),
+    "land_csv_records": (landing.land_csv_records, ["landing_records"]),
+    "incremental_landing": (landing.incremental_landing, ["landing_records"]),
+    "write_partitioned_parquet": (landing.write_partitioned_parquet, ["landing_records"]),
+    "lambda_view": (streams.lambda_view, ["landing_records", "raw_messages"]),
     "metric_daily_summary": (quality.metric_daily_summary, ["run_metrics"]),
     "column_profile": (quality.column_profile, ["profiles"]),
     "hash_column": (profiles.hash_column, ["profiles"]),
