@@ -167,6 +167,14 @@ JOBS = {
     "incremental_landing": (landing.incremental_landing, ["landing_records"]),
     "write_partitioned_parquet": (landing.write_partitioned_parquet, ["landing_records"]),
     "lambda_view": (streams.lambda_view, ["landing_records", "raw_messages"]),
+    "secure_stream_ingest": (streams.secure_stream_ingest, ["raw_messages"]),
+    "kappa_replay": (streams.kappa_replay, ["raw_messages"]),
+    "stream_quality_metrics": (streams.stream_quality_metrics, ["raw_messages"]),
+    "payload_schema_drift": (messages.payload_schema_drift, ["raw_messages"]),
+    "stream_windowed_counts": (streams.stream_windowed_counts, ["raw_messages"]),
+    "lambda_view_latest": (streams.lambda_view_latest, ["landing_records", "raw_messages"]),
+    "apply_change_batches": (changes.apply_change_batches, ["profiles", "profile_changes"]),
+    "stream_upsert_profiles": (streams.stream_upsert_profiles, ["profiles", "profile_changes"]),
     "metric_daily_summary": (quality.metric_daily_summary, ["run_metrics"]),
     "column_profile": (quality.column_profile, ["profiles"]),
     "hash_column": (profiles.hash_column, ["profiles"]),
