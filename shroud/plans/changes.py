@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shroud.operators import merge as MG
 from shroud.session import new_work_dir
-from shroud.sinks.lake import write_table
+from shroud.sinks.lake import assert_not_reading, write_table
 from shroud.sources.tables import read_table
 
 KEY = "person_id"
@@ -23,6 +23,7 @@ def upsert_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     source = MG.latest_per_key(changes, KEY, ORDER, once_by="change_id")
     merged = MG.upsert(profiles, source, [KEY], profiles.columns)
     out = new_work_dir(spark, "upsert_profiles")
+    assert_not_reading(merged, out)
     write_table(merged, out)
     return spark.read.parquet(out)
 

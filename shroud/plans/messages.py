@@ -103,7 +103,3 @@ def clear_value_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = _parsed(spark, base_dir)
     return M.clear_value_leaks(M.protect_messages(parsed), parsed)
 
-
-def stream_quality_metrics_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily quality metrics of the whole log computed as one batch."""
-    return M.daily_quality_metrics(M.stream_quality_columns(_parsed(spark, base_dir, keep_payload=True)))
