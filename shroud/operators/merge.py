@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shroud.session import path_exists
+
 
 def _key_match(left: str, right: str, keys: Sequence[str], null_safe: bool = False) -> Column:
     """Key equality between two aliased sides (aliases keep self-derived frames unambiguous)."""
@@ -176,12 +178,9 @@ class VersionedTable:
         self.log_path = f"{self.root}/_commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+        if not path_exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.parquet(self.log_path)
 
     def last_version(self) -> int | None:
         log = self._log()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shroud.functions.hashing import DEFAULT_SALT, mask_text, salted_sha256
 from shroud.operators import monitoring as MON
 from shroud.operators import records as R
-from shroud.session import new_work_dir
+from shroud.session import new_work_dir, path_exists
 from shroud.sinks.lake import write_table
 from shroud.sources.spec import ingest_batch
 from shroud.sources.tables import table_path
@@ -215,11 +215,9 @@ def land_new_files(
     and its files are landed again by the next run.
     """
     files_path = f"{root}/landed_files"
-    try:
+    if path_exists(spark, files_path):
         done = spark.read.parquet(files_path).select("source_file")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    else:
         done = spark.createDataFrame([], "source_file STRING")
     pending = text_records.select("source_file").distinct().join(done, "source_file", "left_anti")
     if max_files:
