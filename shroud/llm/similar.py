@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shroud.llm.buckets import by_bucket, gather, scatter
 from shroud.llm.components import connected_components
-from shroud.llm.tables import materialize, ship_package, table
+from shroud.llm.tables import arrow_function, materialize, ship_package, table
 from shroud.llm.words import Words, mix, sums, window_hashes, words
 
 SHINGLE = 5
@@ -79,8 +79,37 @@ def _set_names(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def parities(tokens: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A bitmap of each set: whether an odd number of tokens falls on each bit.
+
+    It has a power of two of bits, at least one a token. Two bitmaps differ in no
+    more bits than the sets have tokens that the other lacks.
+    """
+    n = np.diff(first)
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+    start = np.append(0, np.cumsum(bits))
+    at = ((tokens >> np.uint64(20)) & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at + np.repeat(start[:-1], n), minlength=start[-1]) & 1
+    packed = np.packbits(odd.astype(np.uint8), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(packed)])
+
+
+def may_link(a: pa.Array, b: pa.Array, n_tokens: pa.Array) -> pa.Array:
+    """Whether bitmaps allow two sets with ``n_tokens`` in all to link."""
+    out = []
+    for x, y, n in zip(a, b, n_tokens.to_pylist(), strict=True):
+        x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+        while len(x) > len(y):
+            x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+        while len(y) > len(x):
+            y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+        # A similarity of s leaves a share of (1 - s) / (1 + s) of all tokens without a partner.
+        out.append((OF + SIMILAR) * int(np.bitwise_count(x ^ y).sum()) <= (OF - SIMILAR) * n)
+    return pa.array(out, pa.bool_())
+
+
 def read_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``id, size, n_shingles, name`` of each document, and which cells of the count table are frequent.
+    """``id, size, n_shingles, name, bits`` of each document, and which cells of the count table are frequent.
 
     Equal sets have equal names.
     """
@@ -89,17 +118,17 @@ def read_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(_CELLS, np.uint32)
-        names = ["id", "size", "n_shingles", "name", "part", "cells"]
+        names = ["id", "size", "n_shingles", "name", "bits", "part", "cells"]
         for batch in batches:
             for w in words(batch["text"], lower=True):
                 tokens, first = distinct(*shingles(w))
                 cells += np.bincount((tokens & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS).astype(np.uint32)
                 some, n = slice(w.row, w.row + w.n_texts), w.n_texts
                 columns = [batch["id"][some], batch["size"][some], pa.array(np.diff(first), pa.int64())]
-                columns += [pa.array(_set_names(tokens, first)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+                columns += [pa.array(_set_names(tokens, first)), parities(tokens, first), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names)
         rows = [cells[i * width : (i + 1) * width].tobytes() for i in range(_CELL_ROWS)]
-        empty = [pa.nulls(_CELL_ROWS, t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64())]
+        empty = [pa.nulls(_CELL_ROWS, t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())]
         yield pa.RecordBatch.from_arrays([*empty, pa.array(range(_CELL_ROWS), pa.int32()), pa.array(rows, pa.binary())], names)
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -108,14 +137,14 @@ def read_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             total += np.frombuffer(row.as_buffer(), np.uint32)
         return pa.table([rows["part"][:1], pa.array([total.tobytes()], pa.binary())], ["part", "cells"])
 
-    schema = "id long, size int, n_shingles long, name long, part int, cells binary"
+    schema = "id long, size int, n_shingles long, name long, bits binary, part int, cells binary"
     both = materialize(docs.mapInArrow(run, schema), "sets", compression="zstd")
     counted = both.where("part is not null").select("part", "cells").groupBy("part").applyInArrow(add_up, "part int, cells binary")
     cells = np.zeros(_CELLS, np.uint64)
     for row in counted.collect():  # always the same few megabytes
         cells[row.part * width : (row.part + 1) * width] = np.frombuffer(row.cells, np.uint64)
     mean = cells.mean()
-    return both.where("part is null").drop("part", "cells"), cells > mean + 6 * np.sqrt(mean) + 10
+    return both.where("part is null").drop("part", "cells"), cells > mean + 4 * np.sqrt(mean) + 8
 
 
 def signatures(tokens: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,10 +255,16 @@ def verified_links(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFr
     return rows.groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs with the number that their first set is in."""
-    pairs = pairs.select("a", "b").distinct()
-    return pairs.join(pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n_pairs")), "a")
+def plausible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct pairs whose sizes and bitmaps allow a link, with the number that their first set is in."""
+    known = sets.groupBy("name").agg(F.first(F.struct("n_shingles", "bits")).alias("set"))
+    side = lambda c: known.select(F.col("name").alias(c), F.col("set").alias(f"set_{c}"))
+    both = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+    n_a, n_b = F.col("set_a.n_shingles"), F.col("set_b.n_shingles")
+    near = both.where(OF * F.least(n_a, n_b) >= SIMILAR * F.greatest(n_a, n_b))
+    allowed = arrow_function(may_link, "boolean")(F.col("set_a.bits"), F.col("set_b.bits"), n_a + n_b)
+    kept = materialize(near.where(allowed).select("a", "b"), "plausible")
+    return kept.join(kept.groupBy("a").agg(F.count(F.lit(1)).alias("n_pairs")), "a")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -245,7 +280,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     keyed = slim.where("id is not null")
     n_tokens = linkable.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     found = materialize(candidate_pairs(keyed, frequent, 1 + n_tokens // 4 // BUCKET_SIGNATURES), "candidates")
-    links = materialize(verified_links(_counted(found.where("a is not null")), keyed, linkable), "similar")
+    links = materialize(verified_links(plausible_pairs(found.where("a is not null"), linkable), keyed, linkable), "similar")
     groups = connected_components(links)
 
     # Large groups: members that the first comparisons left apart are compared with all others.
@@ -259,11 +294,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     apart = open_groups.where("component != main").select("group", F.col("name").alias("a"), F.col("component").alias("from"))
     rest = apart.join(open_groups, "group").where("component != from and (component = main or a < name)")
     more = rest.select("a", F.col("name").alias("b"))
-    more = more.join(linkable.select(F.col("name").alias("a"), F.col("n_shingles").alias("n_a")).distinct(), "a")
-    more = more.join(linkable.select(F.col("name").alias("b"), F.col("n_shingles").alias("n_b")).distinct(), "b")
-    more = more.where(f"{OF} * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)")
     if not open_groups.isEmpty():
-        late = materialize(verified_links(_counted(more), keyed, linkable), "similar")
+        late = materialize(verified_links(plausible_pairs(more, linkable), keyed, linkable), "similar")
         if not late.isEmpty():
             groups = connected_components(links.union(late))
 
