@@ -267,6 +267,48 @@ def plausible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return kept.join(kept.groupBy("a").agg(F.count(F.lit(1)).alias("n_pairs")), "a")
 
 
+def _rows_that_fit(bits: np.ndarray, n: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """Which of ``others`` sizes and bitmaps of equal length allow to link with row ``one``."""
+    apart = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1)
+    fits = (OF + SIMILAR) * apart <= (OF - SIMILAR) * (n[others] + n[one])
+    fits &= OF * np.minimum(n[others], n[one]) >= SIMILAR * np.maximum(n[others], n[one])
+    return others[fits]
+
+
+def pairs_apart(open_groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Plausible pairs of a group's sets that lie in different components.
+
+    Groups are cut into blocks, and each task compares two of them, so that no
+    task holds a whole large group.
+    """
+    known = sets.groupBy("name").agg(F.first(F.struct("n_shingles", "bits")).alias("set")).select("name", "set.*")
+    blocks = F.ceil(F.col("members") / COMPARED_AT_ONCE).cast("int")
+    block = F.pmod(F.xxhash64("name"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    rows = open_groups.join(known, "name").select("*", block.alias("block"), other.alias("other"))
+    rows = rows.select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "name", "component", "main", "n_shingles", "bits")
+
+    def compare(group: pa.Table) -> pa.Table:
+        name, component, main, n = (group[c].to_numpy() for c in ("name", "component", "main", "n_shingles"))
+        maps = [np.frombuffer(b.as_buffer(), np.uint64) for b in group["bits"]]
+        length = np.array([len(m) for m in maps])
+        a, b = [], []
+        # Sets that can link have bitmaps of the same length, or one twice as long.
+        for size in np.unique(length):
+            near = np.flatnonzero((length == size) | (length == 2 * size))
+            bits = np.stack([maps[i] if length[i] == size else maps[i][:size] ^ maps[i][size:] for i in near])
+            for k in np.flatnonzero((component != main)[near]):
+                others = np.flatnonzero((component[near] != component[near[k]]) & ((length[near] == size) | (length[near[k]] == size)))
+                fit = near[_rows_that_fit(bits, n[near], k, others)]
+                a.append(np.minimum(name[near[k]], name[fit]))
+                b.append(np.maximum(name[near[k]], name[fit]))
+        pairs = np.stack([np.concatenate(a), np.concatenate(b)], axis=1) if a else np.zeros((0, 2), np.int64)
+        pairs = np.unique(pairs, axis=0)
+        return pa.table([pa.array(np.ascontiguousarray(pairs[:, i])) for i in (0, 1)], ["a", "b"])
+
+    return rows.groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id``: the smallest key that each document reaches by links.
 
@@ -289,13 +331,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         "group", "name", F.coalesce("component", "name").alias("component")
     )
     parts = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("group").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    main = parts.groupBy("group").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"),
+        F.count(F.lit(1)).alias("parts"),
+        F.sum("n").alias("members"),
+    )
     open_groups = materialize(placed.join(main.where("parts > 1"), "group"), "open-groups")
-    apart = open_groups.where("component != main").select("group", F.col("name").alias("a"), F.col("component").alias("from"))
-    rest = apart.join(open_groups, "group").where("component != from and (component = main or a < name)")
-    more = rest.select("a", F.col("name").alias("b"))
     if not open_groups.isEmpty():
-        late = materialize(verified_links(plausible_pairs(more, linkable), keyed, linkable), "similar")
+        late = materialize(verified_links(plausible_pairs(pairs_apart(open_groups, linkable), linkable), keyed, linkable), "similar")
         if not late.isEmpty():
             groups = connected_components(links.union(late))
 

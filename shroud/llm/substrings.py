@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.llm.buckets import by_bucket, gather, scatter
+from shroud.llm.buckets import PACKED, by_bucket, gather, scatter
 from shroud.llm.tables import arrow_function, materialize, ship_package, table, with_results
 from shroud.llm.words import Words, repeats, sums, window_hashes, words
 
 WINDOW = 13
 MINIMISER = 4
-HOT_SHARE = 20_000
+HOT_SHARE = 2_000
 #: Windows that a bucket is meant for.
-BUCKET_WINDOWS = 2_000_000
+BUCKET_WINDOWS = 1_000_000
 _TYPES = [np.int64, np.int32, np.int32, np.int32]
 
 
@@ -135,8 +135,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         run, step = run[found], step[found]
         ids = np.concatenate([ids[settled], ids[run]])
         size = np.concatenate([size[settled], size[run]])
-        starts = np.concatenate([place[settled], place[run] + step])
+        starts = np.concatenate([place[settled], place[run] + step]).astype(np.int32)
         lengths = np.concatenate([-length[settled], np.ones(len(run), np.int32)])
+        # What a document loses is put together in a bucket of its own.
+        return pa.Table.from_batches([scatter((ids % n_buckets).astype(np.int32), [ids, size, starts, lengths])])
+
+    def join_runs(rows: pa.Table) -> pa.Table:
+        (ids, size, starts, lengths), _ = gather(rows["packed"], _TYPES)
         order = np.lexsort((starts, size, ids))
         ids, size, starts, lengths = ids[order], size[order], starts[order], lengths[order]
         same = np.zeros(len(ids), bool)
@@ -151,7 +156,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         docs = first[heads]
         return pa.table([pa.array(ids[docs], pa.int64()), pa.array(size[docs], pa.int32()), *lists], ["id", "size", "starts", "lengths"])
 
-    return by_bucket(docs, send, receive, "id long, size int, starts array<int>, lengths array<int>")
+    found = by_bucket(docs, send, receive, PACKED)
+    return found.groupBy("bucket").applyInArrow(join_runs, "id long, size int, starts array<int>, lengths array<int>")
 
 
 def cut_texts(texts: pa.Array, starts: pa.Array, lengths: pa.Array, keep_layout: bool) -> pa.Array:
@@ -166,11 +172,9 @@ def cut_texts(texts: pa.Array, starts: pa.Array, lengths: pa.Array, keep_layout:
         for i in range(w.n_texts):
             runs = starts[w.row + i]
             if runs.is_valid:
-                # A document has a list of runs from each bucket.
-                for s, n in zip(runs.values, lengths[w.row + i].values, strict=True):
-                    first = w.first[i] + s.values.to_numpy()
-                    np.add.at(covered, first, 1)
-                    np.add.at(covered, first + n.values.to_numpy() + WINDOW - 1, -1)
+                first = w.first[i] + runs.values.to_numpy()
+                np.add.at(covered, first, 1)
+                np.add.at(covered, first + lengths[w.row + i].values.to_numpy() + WINDOW - 1, -1)
         gone = np.cumsum(covered[:-1]) > 0
         n_gone = sums(gone, w.first)
         stays = np.flatnonzero(~gone)
@@ -206,8 +210,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
     """
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     slim = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.octet_length(content).alias("size"), content.alias("text"))
-    found = repeated_windows(slim).groupBy(F.col("id").alias("__id"), F.col("size").alias("__size")).agg(
-        F.collect_list(F.struct("starts", "lengths")).alias("__runs")
+    found = repeated_windows(slim).select(
+        F.col("id").alias("__id"), F.col("size").alias("__size"), F.struct("starts", "lengths").alias("__runs")
     )
     joined = docs.join(found, (F.col(f"`{key}`").cast("long") == F.col("__id")) & (F.octet_length(content) == F.col("__size")), "left")
     cut = arrow_function(lambda t, s, n: cut_texts(t, s, n, keep_layout), "n_words long, n_removed long, text string")
