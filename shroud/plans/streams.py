@@ -20,7 +20,7 @@ from shroud.plans import landing
 from shroud.session import new_work_dir
 from shroud.sources import bus
 from shroud.sources.spec import ingest_stream
-from shroud.sources.tables import read_table
+from shroud.sources.tables import read_table, stream_location
 from shroud.streaming import jobs as J
 from shroud.streaming import sinks as S
 
@@ -41,9 +41,7 @@ def topic_spec(base_dir: str, max_files_per_trigger: int | None = None) -> dict:
 
 
 def _raw_stream(spark: SparkSession, folder: str, glob: str | None = TOPIC_FILES, max_files: int | None = None) -> DataFrame:
-    return bus.read_landed_topic_stream(
-        spark, folder, glob, max_files, min_partitions=spark.sparkContext.defaultParallelism
-    )
+    return bus.read_landed_topic_stream(spark, folder, glob, max_files)
 
 
 def land(df: DataFrame, root: str, partition_by=None) -> str:
@@ -80,26 +78,34 @@ def stream_catch_up_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+WINDOW_COLUMNS = ["window_start", "window_end", "category", "n_messages", "n_sources", "value_sum"]
+
+
+def land_once(df: DataFrame, root: str, time: str) -> str:
+    """Land each message of a stream once; returns the table path."""
+    handler = J.LandOnce(f"{root}/table", time)
+    S.run_to_completion(S.start_batch_sink(df, handler, f"{root}/checkpoint"))
+    return handler.table
+
+
+def stream_dedup_redeliveries(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """The decoded stream with each (topic, partition, offset) once."""
-    stream = J.dedup_redeliveries(E.decode_envelope(_raw_stream(spark, base_dir)))
-    table = land(stream, new_work_dir(spark, "stream_dedup_redeliveries"))
-    return spark.read.parquet(table).select(
+    decoded = E.decode_envelope(_raw_stream(spark, base_dir, max_files=max_files))
+    table = land_once(decoded, new_work_dir(spark, "stream_dedup_redeliveries"), "timestamp")
+    return J.read_landed(spark, table, decoded.schema).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType"
     )
 
 
-WINDOW_COLUMNS = ["window_start", "window_end", "category", "n_messages", "n_sources", "value_sum"]
-
+def stream_windowed_counts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    """Hourly event-time counts per category over the landed stream, each message counted once.
 
-def stream_windowed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly event-time counts per category, merged per micro-batch into a keyed table."""
-    root = new_work_dir(spark, "stream_windowed_counts")
-    table = MG.VersionedTable(spark, f"{root}/table")
-    counts = J.hourly_counts(E.parse_envelope(_raw_stream(spark, base_dir)))
-    sink = S.keyed_upsert_sink(table, ["window_start", "category"], WINDOW_COLUMNS)
-    S.run_to_completion(S.start_batch_sink(counts, sink, f"{root}/checkpoint", output_mode="update"))
-    return S.latest_committed(table, counts.schema)
+    Counts come from the landed rows, so they don't depend on how the stream was
+    cut into micro-batches or in which order its files came.
+    """
+    parsed = E.parse_envelope(_raw_stream(spark, base_dir, max_files=max_files))
+    table = land_once(parsed, new_work_dir(spark, "stream_windowed_counts"), "broker_time")
+    return J.hourly_counts(J.read_landed(spark, table, parsed.schema))
 
 
 def _quality_landing(spark: SparkSession, base_dir: str, thresholds: DataFrame | None) -> J.QualityLanding:
@@ -210,7 +216,7 @@ def stream_upsert_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles kept current from the change feed read as a stream."""
     profiles = read_table(spark, base_dir, "profiles")
     changes_schema = read_table(spark, base_dir, "profile_changes").schema
-    changes = spark.readStream.schema(changes_schema).option("pathGlobFilter", CHANGE_FILES).parquet(base_dir)
+    changes = spark.readStream.schema(changes_schema).parquet(stream_location(base_dir, CHANGE_FILES))
     return upsert_change_stream(spark, profiles, changes, new_work_dir(spark, "stream_upsert_profiles"))
 
 

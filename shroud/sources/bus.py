@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shroud.operators.envelope import ENVELOPE_SCHEMA
+from shroud.sources.tables import stream_location
+
+#: Input of one micro-batch, so that a long backlog is worked off in steps.
+MICRO_BATCH_BYTES = 200 << 30
 
 
 def read_topic_stream(
@@ -45,32 +49,27 @@ def read_topic_stream(
 def read_landed_topic_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
     latest_first: bool = False,
-    min_partitions: int | None = None,
+    max_bytes_per_trigger: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the envelope files of a folder, oldest first (``earliest`` offsets).
+    """Stream the envelope files of a folder, or of one table in it, oldest first (``earliest`` offsets).
 
-    ``latest_first`` with ``max_files_per_trigger=1`` starts from the newest
-    file. ``min_partitions`` plays the role of Kafka's ``minPartitions``: a
-    micro-batch read from few large files is spread round-robin over that many
-    tasks before the per-row parsing.
+    A micro-batch takes ``max_files_per_trigger`` files if given, else about
+    ``max_bytes_per_trigger``. ``latest_first`` with ``max_files_per_trigger=1``
+    starts from the newest file.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if latest_first:
         reader = reader.option("latestFirst", "true")
-    stream = reader.parquet(folder)
-    return stream.repartition(min_partitions) if min_partitions else stream
+    return reader.parquet(stream_location(folder, table) if table else folder)
 
 
-def read_landed_topic(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+def read_landed_topic(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The same envelope files as a bounded table."""
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/{table}" if table else folder)

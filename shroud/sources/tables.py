@@ -14,15 +14,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame that has fewer partitions than the cluster has cores.
+def stream_location(folder: str, file_name: str) -> str:
+    """A table's path for a stream, whether it is one file or a folder of part files.
 
-    A small file with few row groups scans as one or two tasks, which leaves a
-    CPU-heavy projection (JSON typing, hashing, regular expressions) on one
-    core. Large inputs already scan as many splits and are returned as they are,
-    so this never adds a shuffle at scale.
+    Streams take a single file only through a pattern, so the last letter is one.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return f"{folder.rstrip('/')}/{file_name[:-1]}[{file_name[-1]}]"
