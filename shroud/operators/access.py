@@ -18,8 +18,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shroud.functions.text import normalize_name
-
 # Upper bound on grant rows of one table that a projection may be resolved from.
 MAX_GRANTS_PER_TABLE = 100_000
 
@@ -28,7 +26,7 @@ def table_grants(grants: DataFrame, table_name: str) -> DataFrame:
     """Distinct (role, lower-case column) grants of one table."""
     return (
         grants.filter(F.col("table_name") == F.lit(table_name))
-        .select("role", normalize_name(F.col("column_name")).alias("column_key"))
+        .select("role", F.lower("column_name").alias("column_key"))
         .filter(F.col("role").isNotNull())
         .distinct()
     )
@@ -66,7 +64,7 @@ def _column_grid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         *df.columns,
         "column_name",
         (F.col("pos") + 1).cast("int").alias("column_position"),
-        normalize_name(F.col("column_name")).alias("column_key"),
+        F.lower("column_name").alias("column_key"),
     )
 
 

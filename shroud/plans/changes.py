@@ -28,10 +28,13 @@ def upsert_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def apply_change_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles after merging every change batch in order, one committed version per batch."""
+def apply_change_batches(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Profiles after merging every change batch in order, one committed version per batch.
+
+    A rerun with the same ``root`` resumes after the last committed batch.
+    """
     profiles, changes = _inputs(spark, base_dir)
-    table = MG.VersionedTable(spark, new_work_dir(spark, "apply_change_batches"))
+    table = MG.VersionedTable(spark, root or new_work_dir(spark, "apply_change_batches"))
     return MG.apply_batches(spark, profiles, changes, KEY, profiles.columns, table, order=ORDER)
 
 

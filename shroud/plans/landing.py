@@ -82,7 +82,9 @@ LANDED_SCHEMA = (
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{data_dir}/outcome=landed").select(*LANDED_COLUMNS)
+    """The landed rows; none if no line could land."""
+    data = spark.read.schema(LANDED_SCHEMA + ", outcome STRING").parquet(data_dir)
+    return data.filter(F.col("outcome") == "landed").select(*LANDED_COLUMNS)
 
 
 def land_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,6 +188,9 @@ def _secure_batch(spark: SparkSession, base_dir: str) -> SecureBatchRun:
     log = MON.RunLog()
     try:
         run_secure_batch(spark, records_spec(base_dir), run, log)
+    except Exception:
+        log.failed = True  # also when a monitoring write fails, which is no step
+        raise
     finally:
         log.close()
         log.flush(spark, run.run_log)
@@ -236,20 +241,25 @@ def land_new_files(
 
 
 def read_committed_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The landed table over all committed runs."""
+    """The landed table over all committed files; empty before the first commit."""
     schema = LANDED_SCHEMA + ", run STRING, outcome STRING"
-    committed = spark.read.parquet(f"{root}/landed_files").select("run").distinct()
+    if not path_exists(spark, f"{root}/landed_files"):
+        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
+    committed = spark.read.parquet(f"{root}/landed_files").select("run", "source_file")
     data = spark.read.schema(schema).parquet(f"{root}/data")
     return (
         data.filter(F.col("outcome") == "landed")
-        .join(committed, "run", "left_semi")
+        .join(committed, ["run", "source_file"], "left_semi")
         .select(*LANDED_COLUMNS)
     )
 
 
-def incremental_landing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land record files as they arrive; a rerun lands only files not landed yet."""
-    root = new_work_dir(spark, "incremental_landing")
+def incremental_landing(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Land record files as they arrive.
+
+    A rerun with the same ``root`` lands only files not landed yet; without one, a new folder is used.
+    """
+    root = root or new_work_dir(spark, "incremental_landing")
     text = _text_records(spark, base_dir)
     while land_new_files(spark, text, root):
         pass

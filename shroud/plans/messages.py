@@ -47,8 +47,8 @@ def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out = new_work_dir(spark, "payload_quarantine")
     write_table(flagged, out, partition_by=["outcome"])
-    quarantined = spark.read.parquet(f"{out}/outcome=quarantined")
-    return quarantined.select(
+    written = spark.read.schema(flagged.schema).parquet(out)
+    return written.filter(F.col("outcome") == "quarantined").select(
         "topic", "partition", "offset", "broker_time", "reason", "raw_value"
     )
 

@@ -212,12 +212,12 @@ def upsert_change_stream(
     return S.latest_committed(table, base.schema).select(*columns)
 
 
-def stream_upsert_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles kept current from the change feed read as a stream."""
+def stream_upsert_profiles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Profiles kept current from the change feed read as a stream; a rerun with the same ``root`` resumes."""
     profiles = read_table(spark, base_dir, "profiles")
     changes_schema = read_table(spark, base_dir, "profile_changes").schema
     changes = spark.readStream.schema(changes_schema).parquet(stream_location(base_dir, CHANGE_FILES))
-    return upsert_change_stream(spark, profiles, changes, new_work_dir(spark, "stream_upsert_profiles"))
+    return upsert_change_stream(spark, profiles, changes, root or new_work_dir(spark, "stream_upsert_profiles"))
 
 
 def secure_ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,6 +233,9 @@ def secure_ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:
             return spark.read.parquet(table).count()
 
         log.step("store_stream", store_stream, lambda n: n)
+    except Exception:
+        log.failed = True  # also when a monitoring write fails, which is no step
+        raise
     finally:
         log.close()
         log.flush(spark, run.run_log)

@@ -12,9 +12,12 @@ plan reads (``assert_not_reading``); merges write a new location.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shroud.session import qualified_path
+
 
 def write_table(
     df: DataFrame,
@@ -46,12 +49,18 @@ def assert_not_reading(df: DataFrame, path: str) -> None:
 
     Overwriting deletes the files before the plan has read them.
     """
-    target = path.rstrip("/")
-    for source in df.inputFiles():
-        if source.startswith(target + "/") or source == target:
+    target = _location(qualified_path(df.sparkSession, path))
+    for source in map(_location, df.inputFiles()):
+        if source == target or source.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads it")
 
 
+def _location(uri: str) -> str:
+    """One spelling for a path: ``file:/a`` and ``file:///a`` name the same file."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}"
+
+
 def publish_table(
     spark: SparkSession,
     path: str,
@@ -59,10 +68,12 @@ def publish_table(
     database: str = "default",
     fmt: str = "parquet",
     location: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Copy a table path into a managed catalog table, replacing an older one.
 
-    The database is created if missing (at ``location`` when given). Names are
+    The database is created if missing (at ``location`` when given). ``schema`` lets an
+    empty table without files be published, too. Names are
     passed as identifiers (``IDENTIFIER(:name)``) or quoted, never pasted into
     SQL text.
     """
@@ -73,7 +84,10 @@ def publish_table(
         )
     else:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
-    spark.read.format(fmt).load(path).write.format(fmt).mode("overwrite").saveAsTable(
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
+    reader.load(path).write.format(fmt).mode("overwrite").saveAsTable(
         _quoted(database, table)
     )
     return spark.table(_quoted(database, table))
