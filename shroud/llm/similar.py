@@ -41,6 +41,8 @@ SMALL_SET = 12
 #: Sharers of a signature that are all compared with one another at once.
 SMALL_GROUP = 24
 BUCKET_SIGNATURES = 1_000_000
+#: Bits of a set's bitmap for each token.
+TOKEN_BITS = 4
 #: Sets that are compared with one other set in one task.
 COMPARED_AT_ONCE = 2_000
 
@@ -82,11 +84,11 @@ def _set_names(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 def parities(tokens: np.ndarray, first: np.ndarray) -> pa.Array:
     """A bitmap of each set: whether an odd number of tokens falls on each bit.
 
-    It has a power of two of bits, at least one a token. Two bitmaps differ in no
-    more bits than the sets have tokens that the other lacks.
+    It has a power of two of bits, at least ``TOKEN_BITS`` a token, so that few tokens
+    cancel out. Two bitmaps differ in no more bits than the sets have tokens that the other lacks.
     """
     n = np.diff(first)
-    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+    bits = 1 << np.maximum(6, np.ceil(np.log2(TOKEN_BITS * np.maximum(n, 1))).astype(np.int64))
     start = np.append(0, np.cumsum(bits))
     at = ((tokens >> np.uint64(20)) & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64)
     odd = np.bincount(at + np.repeat(start[:-1], n), minlength=start[-1]) & 1
