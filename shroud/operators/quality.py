@@ -194,29 +194,33 @@ def suite_summary(report: DataFrame) -> DataFrame:
 def violations(
     rules_df: DataFrame, tables: Mapping[str, DataFrame], row_refs: Mapping[str, Column]
 ) -> DataFrame:
-    """Every (failing row, row-level rule) with a row reference and the offending text."""
+    """Every (failing row, row-level rule) with a row reference and the offending text.
+
+    One scan of a table finds what breaks any of its rules on single rows; each
+    uniqueness rule looks up its repeated values apart from that.
+    """
     spark = rules_df.sparkSession
     out = spark.createDataFrame([], "rule_id INT, table_name STRING, row_ref STRING, bad_value STRING")
+    broken: dict[str, list[Column]] = {}
     for r in collect_rules(rules_df):
         if r["kind"] not in ROW_KINDS or not _applicable(r, tables):
             continue
-        df, name, c = tables[r["table_name"]], r["table_name"], r["column_name"]
-        text = value_text(df, c)
-        if r["kind"] == "unique":
-            dup_values = (
-                df.select(text.alias("v")).filter(F.col("v").isNotNull())
-                .groupBy("v").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("v")
-            )
-            failing = df.join(dup_values, text == dup_values["v"], "left_semi")
-        else:
-            failing = df.filter(failure_condition(df, r))
-        bad = F.lit(None).cast("string") if r["kind"] == "not_null" else text
+        df, name = tables[r["table_name"]], r["table_name"]
+        text = value_text(df, r["column_name"])
+        rule_id = F.lit(r["rule_id"]).cast("int").alias("rule_id")
+        if r["kind"] != "unique":
+            bad = F.lit(None).cast("string") if r["kind"] == "not_null" else text
+            broken.setdefault(name, []).append(F.when(failure_condition(df, r), F.struct(rule_id, bad.alias("bad_value"))))
+            continue
+        dup_values = (
+            df.select(text.alias("v")).filter(F.col("v").isNotNull())
+            .groupBy("v").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("v")
+        )
+        failing = df.join(dup_values, text == dup_values["v"], "left_semi")
         out = out.unionByName(
-            failing.select(
-                F.lit(r["rule_id"]).cast("int").alias("rule_id"),
-                F.lit(name).alias("table_name"),
-                row_refs[name].alias("row_ref"),
-                bad.alias("bad_value"),
-            )
+            failing.select(rule_id, F.lit(name).alias("table_name"), row_refs[name].alias("row_ref"), text.alias("bad_value"))
         )
+    for name, rules in broken.items():
+        found = tables[name].select(row_refs[name].alias("row_ref"), F.explode(F.array_compact(F.array(*rules))).alias("b"))
+        out = out.unionByName(found.select("b.rule_id", F.lit(name).alias("table_name"), "row_ref", "b.bad_value"))
     return out
