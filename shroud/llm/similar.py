@@ -36,8 +36,6 @@ SIMILAR, OF = 3, 4
 _CELLS = 1 << 20
 _CELL_ROWS = 16
 _FREQUENT = np.uint64(1 << 63)
-#: Sets up to this size use single tokens only: they are too short for pairs.
-SMALL_SET = 12
 #: Sharers of a signature that are all compared with one another at once.
 SMALL_GROUP = 24
 BUCKET_SIGNATURES = 1_000_000
@@ -158,9 +156,11 @@ def signatures(tokens: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> t
     place = np.arange(len(tokens)) - first[text]
     often = tokens >= _FREQUENT
     prefix = n - -(-SIMILAR * n // OF) + 1
-    single = (place < prefix[text]) & (~often | (n[text] <= SMALL_SET))
+    single = (place < prefix[text]) & ~often
+    # With c common tokens, all frequent, and a and b others, 3 (a + b) <= c. Even if each other token parts
+    # two neighbours, a pair is left that ends by place a + b + 1 + a, which is at most n // 2 + 1.
     pair = np.zeros(len(tokens), bool)
-    pair[:-1] = often[:-1] & (text[1:] == text[:-1]) & (place[1:] < (n // 2 + 2)[text[1:]]) & (n[text[:-1]] > SMALL_SET)
+    pair[:-1] = often[:-1] & (text[1:] == text[:-1]) & (place[1:] < (n // 2 + 2)[text[1:]])
     at = np.flatnonzero(pair)
     both = mix(tokens[at] * np.uint64(3) + tokens[at + 1])
     return np.concatenate([mix(tokens[single]), both]), np.concatenate([text[single], text[at]]), sums(~often, first)

@@ -61,6 +61,25 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert similar.similar_documents(empty).isEmpty()
 
 
+def test_short_texts_with_only_frequent_runs_in_common_link(spark):
+    text = " ".join(f"v{i}" for i in range(16))
+    rows = [(i, text) for i in range(40)] + [(40, text + " more"), (41, "more " + text), (42, "another text of six words")]
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 42 else i for i in range(43)}
+
+
+def test_linked_sets_of_frequent_tokens_share_a_signature():
+    random, frequent = np.random.default_rng(5), np.ones(similar._CELLS, bool)
+    for common in range(3, 40):
+        for _ in range(40):
+            others = random.integers(1, common // 3 + 1)
+            tokens = random.choice(1 << 40, common + others, replace=False).astype(np.uint64)
+            cut = common + random.integers(0, others + 1)
+            a, b = np.sort(tokens[:cut]), np.sort(np.concatenate([tokens[:common], tokens[cut:]]))
+            marks, text, _ = similar.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), frequent)
+            assert np.isin(marks[text == 0], marks[text == 1]).any()
+
+
 def test_removed_passages_match_a_search_for_every_window(docs, empty):
     words = [WORD.findall(t or "") for t in TEXTS]
     first: dict = {}
