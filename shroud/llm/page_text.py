@@ -27,9 +27,24 @@ _TAG = re.compile(
 _INVISIBLE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _START, _SPAN = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})"), re.compile(r"\bcolspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
 
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_SELECTED = re.compile(r"(?:^|\s)selected(?:[\s=/]|$)", re.IGNORECASE)
+_DISABLED = re.compile(r"(?:^|\s)disabled(?:[\s=/]|$)", re.IGNORECASE)
+_LISTED = re.compile(r"(?:^|\s)(?:multiple(?:[\s=/]|$)|size\s*=\s*[\"']?0*(?:[2-9]|1\d))", re.IGNORECASE)
+
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-NEVER_SHOWN = frozenset("head script style template title noscript iframe noembed noframes svg math datalist object audio video canvas select".split())
+NEVER_SHOWN = frozenset("head script style template title noscript iframe noembed noframes svg datalist object audio video canvas annotation annotation-xml".split())
+#: Start tags that leave an open head open; any other one, or text, ends it.
+IN_HEAD = frozenset("head html base basefont bgsound link meta title noscript noframes style script template".split())
+#: Of a drawing only these are shown, unless they lie in what it merely defines or describes.
+DRAWN = frozenset(("text", "foreignobject"))
+DEFINED = frozenset("defs symbol desc metadata clippath mask pattern marker".split())
+#: HTML elements that end a drawing or formula left open, and the elements in which they don't.
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split()
+)
+HOLDS_HTML = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
 #: Blocks and the line breaks around them: 1 begins a line, 2 leaves an empty line.
 BLOCKS = dict.fromkeys("address article aside div dd dt fieldset figcaption figure footer form header li main nav section details summary center tr caption legend".split(), 1)
 BLOCKS |= dict.fromkeys("blockquote dl h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 2)
@@ -46,6 +61,8 @@ CLOSES = {
     "tbody": (("tr", "thead", "tbody", "tfoot"), _TABLE),
     "tfoot": (("tr", "thead", "tbody", "tfoot"), _TABLE),
     "body": (("head",), ()),
+    "option": (("option",), ("select", "datalist")),
+    "optgroup": (("option", "optgroup"), ("select", "datalist")),
 }
 _PARAGRAPH = (("p",), ("td", "th", "table", "caption", "button"))
 #: Cells longer than this don't widen their column.
@@ -93,21 +110,43 @@ def _grid(rows: list[list[tuple[str, int]]]) -> list[str]:
     return lines
 
 
+class _Select:
+    """A menu, which shows one option, or a list, which shows all."""
+
+    def __init__(self, listed: bool, marker: str) -> None:
+        self.listed, self.marker = listed, marker
+        self.options: list[tuple[int, str]] = []  # 2 for selected ones, 1 for others, 0 for disabled ones
+        self.rank = 1
+
+    def shown(self) -> list[str]:
+        if self.listed:
+            return [text for _, text in self.options]
+        top = max((rank for rank, _ in self.options), default=0)
+        # Of several selected options the last one counts, of others the first.
+        found = [text for rank, text in self.options if rank == top and top]
+        return found[-1:] if top == 2 else found[:1]
+
+
 class _Page:
     def __init__(self) -> None:
         self.flow, self.flows = _Flow(), []  # flows: the boxes around this one
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, int]] = []
         self.count: defaultdict[str, int] = defaultdict(int)
         self.hidden = 0
         self.lists: list[int | None] = []  # next number, or None for bullets
         self.marker = ""
         self.tables: list[list[list[tuple[str, int]]]] = []
         self.spans: list[int] = []
+        self.selects: list[_Select] = []
 
     def text(self, text: str) -> None:
+        if self.count["head"] and text.strip():
+            self.end_head()
         if self.hidden or not text:
             return
-        text = unescape(text) if "&" in text else text
+        self.put(unescape(text) if "&" in text else text)
+
+    def put(self, text: str) -> None:
         flow = self.flow
         if self.count["pre"]:
             flow.write(text.rstrip("\n"))
@@ -143,7 +182,24 @@ class _Page:
             if last is not None:
                 self.pop_to(last)
 
+    def end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
+    def end_foreign(self) -> None:
+        """Close the drawing or formula that the next element would lie in."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in HOLDS_HTML:
+                return
+            if self.open[i][0] in ("svg", "math"):
+                self.pop_to(i)
+                return
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.count["head"] and tag not in IN_HEAD:
+            self.end_head()
+        if tag in ENDS_FOREIGN and self.foreign():
+            self.end_foreign()
         if tag in CLOSES:
             self.close_implied(*CLOSES[tag])
         elif tag in BLOCKS:
@@ -154,7 +210,15 @@ class _Page:
             self.flow.line(min(self.flow.breaks + 1, 2))
         if tag in VOID:
             return
-        unseen = tag in NEVER_SHOWN or bool(attributes and _INVISIBLE.search(attributes))
+        unseen = int(tag in NEVER_SHOWN) + bool(attributes and _INVISIBLE.search(attributes))
+        if tag == "option" and self.selects and not self.selects[-1].listed:
+            unseen = 0  # a closed menu shows its choice even if the open one hides it
+        if self.count["svg"]:
+            unseen += tag in DEFINED
+            # A drawing hides what it holds, and its texts show it again.
+            unseen -= tag in DRAWN and self.count["svg"] > self.count["text"] + self.count["foreignobject"]
+            if tag in DRAWN and not self.hidden + unseen:
+                self.flow.line(1)
         self.open.append((tag, unseen))
         self.count[tag] += 1
         self.hidden += unseen
@@ -166,6 +230,14 @@ class _Page:
             self.marker = "- " if number is None else f"{number}. "
             if number is not None:
                 self.lists[-1] = number + 1
+        elif tag == "select":
+            self.selects.append(_Select(bool(_LISTED.search(attributes)), self.marker))
+            self.marker = ""
+            self.flows.append(self.flow)
+            self.flow = _Flow()
+        elif tag == "option" and self.selects:
+            self.selects[-1].rank = 2 if _SELECTED.search(attributes) else 0 if _DISABLED.search(attributes) else 1
+            self.flow = _Flow()
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr" and self.tables:
@@ -176,6 +248,9 @@ class _Page:
             self.flows.append(self.flow)
             self.flow = _Flow()
 
+    def foreign(self) -> bool:
+        return bool(self.count["svg"] or self.count["math"])
+
     def end(self, tag: str) -> None:
         if self.count[tag]:
             i = len(self.open) - 1
@@ -201,6 +276,21 @@ class _Page:
                         self.flow.line(1)
             elif tag in ("ul", "ol"):
                 self.lists.pop()
+            elif tag == "option" and self.selects:
+                if not self.hidden:
+                    self.selects[-1].options.append((self.selects[-1].rank, "".join(self.flow.out)))
+                self.flow = _Flow()
+            elif tag == "select":
+                select, self.flow = self.selects.pop(), self.flows.pop()
+                self.marker = select.marker
+                for option in select.shown() if not self.hidden else ():
+                    if select.listed:
+                        self.flow.line(1)
+                    self.put(f" {option} ")
+                    if select.listed:
+                        self.flow.line(1)
+            elif tag in DRAWN and self.count["svg"] and not self.hidden:
+                self.flow.line(1)
             self.hidden -= unseen
             if tag in BLOCKS and not self.hidden:
                 self.flow.line(BLOCKS[tag] if tag not in ("ul", "ol") or not self.lists else 1)
@@ -222,7 +312,9 @@ def visible_text(html: str) -> str:
             page.end(name)
             continue
         page.start(name, attributes)
-        if name in RAW:
+        if attributes.endswith("/") and page.foreign() and name not in VOID:
+            page.end(name)  # only drawings and formulas have elements without end tags
+        elif name in RAW:
             close = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(html, at)
             end = close.start() if close else len(html)
             page.text(html[at:end])

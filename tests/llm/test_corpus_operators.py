@@ -169,6 +169,26 @@ def test_neighbours_match_exact_search(spark):
     assert len(found) == 40 and hits >= 36
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<head><title>T</title><p>Text", "Text"),
+        ("<html><head><meta charset=utf-8><style>p {}</style>\n Text <b>bold</b>", "Text bold"),
+        ("<head><noscript><img src=a></noscript><title>T</title></head><body>Text", "Text"),
+        ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold", "Let x=2 hold"),
+        ("<p>A<svg><title/><defs><text>no</text></defs><text x='1'>Label</text><desc>no</desc><g>no</g></svg>B", "A\nLabel\nB"),
+        ("<svg><path d='M0'><div>After</div>", "After"),
+        ("<p hidden><svg><text>no</text></svg></p>Text", "Text"),
+        ("Size:<select><option>S<option selected>M<option>L</select>left", "Size: M left"),
+        ("<li><select><option disabled>Choose</option><option>S</option></select>", "- S"),
+        ("<select><option selected disabled hidden>Choose<option>S</select>", "Choose"),
+        ("<select multiple><option>S<option>L</select>", "S\nL"),
+    ],
+)
+def test_page_text_shows_what_readers_see(html, text):
+    assert visible_text(html) == text
+
+
 def test_page_text_and_archived_responses(spark):
     html = "<p>One<p hidden>no</p><ul><li>a<li>b</ul><table><tr><td>Pear<td>1<tr><td>Fig<td>22</table>"
     assert visible_text(html) == "One\n\n- a\n- b\n\nPear  1\nFig   22"
