@@ -26,12 +26,30 @@ SITE_RULES = [
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]
+#: Words that give away unwanted hosts when they stand alone between dots and hyphens.
+UNWANTED_WORDS = {
+    "gambling": "bet bets betting bingo blackjack casino casinos gambling jackpot poker roulette slots sportsbook wager",
+    "advertising and tracking": "ad ads adclick adserver advert advertising adverts clicktrack popunder popups tracker trackers tracking",
+    "pills": "cialis levitra pill pills tramadol viagra xanax",
+    "spam": "linkfarm spam spammer spammers",
+    "adult": "adult adults camgirls erotic escort escorts hentai nude nudes porn porno sex xxx",
+}
+#: Those that also give a host away inside a longer word, as no usual word contains them.
+UNWANTED_PARTS = "adserver casino doubleclick freebet gambling jackpot popunder porno sportsbook viagra".split()
+#: Top-level domains for one unwanted kind only.
+UNWANTED_DOMAINS = "adult bet casino poker porn sex xxx".split()
+#: Hosts that fight or explain the thing they name are not of its kind.
+_AGAINST = "(?<!(?:anti|quit|stop)-)"
+_ABOUT = "(?!-?(?:addiction|awareness|education|help|prevention|recovery|therapy))"
 #: Verdict, expression over host and path, and literal tokens, for addresses without a site rule.
 PATTERN_RULES = [
-    ("block", r"^([^/]*[.-])?cheap-pills[.]", ["cheap", "pills"]),
-    ("block", r"^([^/]*[.-])?spam-farm[.]", ["spam", "farm"]),
-    ("block", r"^([^/]*[.-])?adult-[^./]*[.]", ["adult"]),
-    ("block", r"^([^/]*[.-])?casino[.-]", ["casino"]),
+    *(
+        ("block", rf"^([^/]*[.-])?{_AGAINST}{word}{_ABOUT}[.-]", [word])
+        for words in UNWANTED_WORDS.values()
+        for word in words.split()
+    ),
+    *(("block", rf"^[^/]*[.]{domain}(:[0-9]*)?(/|$)", [domain]) for domain in UNWANTED_DOMAINS),
+    ("block", rf"^[^/]*{_AGAINST}({'|'.join(UNWANTED_PARTS)}){_ABOUT}[^/]*[.]", []),
 ]
 _PATTERN_WEIGHT = 0
 
