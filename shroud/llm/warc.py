@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,6 +43,8 @@ _SCHEMA = (
 )
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+
 
 def digest(content: bytes) -> str:
     """SHA-1 in base 32, as WARC headers write it."""
@@ -58,6 +61,50 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return text, {name.strip().lower(): value.strip() for name, _, value in pairs}, payload
 
 
+def unchunked(payload: bytes) -> bytes:
+    """Content of a chunked payload; one that was stored without its chunk sizes stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(payload, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            break
+        parts.append(payload[size.end() : end])
+        at = end + 2
+    return b"".join(parts) if parts or size else payload
+
+
+def inflated(payload: bytes) -> bytes:
+    """Content of a gzip or deflate payload, as far as it is whole; one that was stored unpacked stays as it is."""
+    for bits in (47, -15):  # with a header of gzip or zlib, and without one
+        parts, unpack = [], zlib.decompressobj(bits)
+        try:
+            for start in range(0, len(payload), 4096):
+                piece = payload[start : start + 4096]
+                while piece:
+                    parts.append(unpack.decompress(piece))
+                    piece = unpack.unused_data
+                    if unpack.eof:
+                        unpack = zlib.decompressobj(bits)
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return payload
+
+
+def decoded(payload: bytes, headers: dict[str, str]) -> bytes | None:
+    """The payload without its transfer and content codings; None if one of them is unknown."""
+    codings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    for coding in map(str.strip, reversed(codings)):
+        if coding == "chunked":
+            payload = unchunked(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload)
+        elif coding not in ("", "identity", "utf-8", "none"):
+            return None
+    return payload
+
+
 def payload_text(payload: bytes, content_type: str) -> str | None:
     """Visible text of an HTML page, other text as it is; None for other content."""
     kind = content_type.partition(";")[0].strip().lower()
@@ -74,7 +121,8 @@ def payload_text(payload: bytes, content_type: str) -> str | None:
 def _derive(source: str | None, block: bytes) -> Iterator[tuple[str, str | None, str, str, str, str]]:
     head, headers, payload = split_response(block)
     payload_digest = digest(payload)
-    text = payload_text(payload, headers.get("content-type", ""))
+    content = decoded(payload, headers)
+    text = None if content is None else payload_text(content, headers.get("content-type", ""))
     fields = {"source-payload-digest": payload_digest, "source-payload-length": len(payload)}
     fields |= {f"source-{name}": value for name, value in headers.items()}
     described = "".join(f"{name}: {value}\r\n" for name, value in fields.items())

@@ -5,7 +5,9 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 
 from shroud.llm import bpe, neighbours, packing, quality, similar, substrings, unigram, urls
 from shroud.llm.page_text import extract_text, visible_text
-from shroud.llm.warc import derive_records
+from shroud.llm.warc import _derive, derive_records, digest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i}" for i in range(400))
@@ -199,6 +201,25 @@ def test_page_text_shows_what_readers_see(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("headers", "encode"),
+    [
+        ("Content-Encoding: gzip", gzip.compress),
+        ("Content-Encoding: deflate", zlib.compress),
+        ("Content-Encoding: deflate", lambda b: zlib.compress(b, wbits=-15)),
+        ("Transfer-Encoding: chunked", lambda b: b"5;x=y\r\n" + b[:5] + b"\r\n%X\r\n" % len(b[5:]) + b[5:] + b"\r\n0\r\n\r\n"),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", lambda b: b"%x\r\n" % len(gzip.compress(b, mtime=0)) + gzip.compress(b, mtime=0) + b"\r\n0\r\n\r\n"),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", bytes),
+    ],
+)
+def test_archived_text_is_read_without_its_codings(headers, encode):
+    stored = encode(b"<p>Plain text of a page")
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + stored
+    metadata, conversion = _derive("<urn:1>", block)
+    assert conversion[-1] == "Plain text of a page"
+    assert metadata[3] == digest(stored)
+
+
 def test_page_text_and_archived_responses(spark):
     html = "<p>One<p hidden>no</p><ul><li>a<li>b</ul><table><tr><td>Pear<td>1<tr><td>Fig<td>22</table>"
     assert visible_text(html) == "One\n\n- a\n- b\n\nPear  1\nFig   22"
