@@ -63,11 +63,9 @@ def stream_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What an in-memory preview sink received once the stream caught up."""
-    name = "preview_" + new_work_dir(spark, "p").rsplit("-", 1)[-1]
-    query = S.start_preview(E.decode_envelope(_raw_stream(spark, base_dir)), "memory", name, available_now=True)
-    S.run_to_completion(query)
-    return spark.table(name)
+    """What the stream delivered until it caught up, kept in files so that a topic of any size fits."""
+    decoded = E.decode_envelope(_raw_stream(spark, base_dir))
+    return J.read_landed(spark, land(decoded, new_work_dir(spark, "stream_preview")), decoded.schema)
 
 
 def stream_catch_up_restart(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -274,3 +274,9 @@ def test_hourly_counts_stream_equals_batch(spark, tiny_dir, scratch):
         assert (g[k]["value_sum"] is None) == (e[k]["value_sum"] is None)
         if e[k]["value_sum"] is not None:
             assert abs(g[k]["value_sum"] - e[k]["value_sum"]) < 1e-6
+
+
+def test_preview_is_read_from_files(spark, tiny_dir):
+    preview = streams.stream_preview(spark, tiny_dir)
+    assert preview.inputFiles()
+    assert preview.count() == spark.read.parquet(f"{tiny_dir}/raw_messages.parquet").count()
