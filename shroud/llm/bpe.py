@@ -35,7 +35,8 @@ PRE_TOKENS = regex.compile(
 )
 #: White space with the white space before it, or white space at the end of a text.
 _CHUNKS = regex.compile(r"\s*\S+|\s+")
-_REMEMBERED = 2_000_000
+#: Pieces that a worker remembers, and the characters of the longest one.
+_REMEMBERED, _REMEMBERED_LENGTH = 1_000_000, 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -110,13 +111,15 @@ class Vocabulary:
 
 
 class _Memory(dict):
-    """Values by key, computed when first asked for."""
+    """Values by key, computed when first asked for; those of long keys are not kept."""
 
     def __init__(self, compute: Callable):
         self.compute = compute
 
     def __missing__(self, key):
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= _REMEMBERED_LENGTH:
+            self[key] = value
         return value
 
 
@@ -124,11 +127,17 @@ class Encoder:
     """Texts to packed 32-bit ids, with a memory of pieces.
 
     ``encode_word`` gives the ids of one pre-token, or with ``whole_chunks`` of a
-    few that follow one another.
+    few that follow one another. ``remembered`` limits the pieces in memory.
     """
 
-    def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int], whole_chunks: bool = False):
-        self.encode_word, self.whole_chunks = encode_word, whole_chunks
+    def __init__(
+        self,
+        encode_word: Callable[[str], list[int]],
+        special: dict[str, int],
+        whole_chunks: bool = False,
+        remembered: int = _REMEMBERED,
+    ):
+        self.encode_word, self.whole_chunks, self.remembered = encode_word, whole_chunks, remembered
         self.special = {t: array("I", [i]).tobytes() for t, i in special.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.pre_tokens = _Memory(lambda word: array("I", encode_word(word)).tobytes())
@@ -153,10 +162,13 @@ class Encoder:
                 return self._chunk(first) + b"".join(found)
         return b"".join(map(self._chunk, _CHUNKS.findall(text)))
 
+    def forget(self) -> None:
+        self.pieces.clear()
+        self.pre_tokens.clear()
+
     def encode(self, text: str) -> bytes:
-        if len(self.pieces) > _REMEMBERED or len(self.pre_tokens) > _REMEMBERED:
-            self.pieces.clear()
-            self.pre_tokens.clear()
+        if len(self.pieces) > self.remembered or len(self.pre_tokens) > self.remembered:
+            self.forget()
         if self.split_special and any(t in text for t in self.special):
             parts = self.split_special.split(text)
             return b"".join(self.special[p] if p in self.special else self._plain(p) for p in parts if p)

@@ -34,7 +34,7 @@ def scatter(buckets: np.ndarray, columns: list[np.ndarray], text: np.ndarray | N
     cuts = np.flatnonzero(np.diff(ordered, prepend=-1))
     press = zstandard.ZstdCompressor(level=3)
     rows = []
-    for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
+    for a, b in zip(cuts, [*cuts[1:], len(order)][: len(cuts)], strict=True):
         some = order[a:b]
         parts = [c[some] for c in columns]
         if spans is not None:

@@ -33,6 +33,8 @@ SEGMENT = 256
 END_OF_DOCUMENT = 0
 #: Blocks of rounds whose token counts are summed up in one place.
 MAX_BLOCKS = 20_000
+#: Pieces of text whose ids a worker remembers during a task.
+REMEMBERED = 200_000
 
 
 @lru_cache(maxsize=4)
@@ -41,7 +43,7 @@ def _fast_encoder(content: str) -> Encoder:
     if any(a > b for a, b in zip(v.merged_of_rank[1:], v.merged_of_rank[2:])):
         raise ValueError("the vocabulary's ids must be in merge order")
     library = tiktoken.Encoding("bpe", pat_str=PRE_TOKENS.pattern, mergeable_ranks=v.ids, special_tokens={})
-    return Encoder(library.encode_ordinary, v.special, whole_chunks=True)
+    return Encoder(library.encode_ordinary, v.special, whole_chunks=True, remembered=REMEMBERED)
 
 
 def tokenize(docs: DataFrame, vocabulary_file: str, key: str, source: str, text: str) -> DataFrame:
@@ -80,6 +82,7 @@ def tokenize(docs: DataFrame, vocabulary_file: str, key: str, source: str, text:
                 ["key", "source", "part", "row", "source_start", "n_tokens", "ids"],
             )
             row += n
+        encoder.forget()  # the worker lives on, and may serve other jobs
 
     slim = docs.select(
         F.col(f"`{key}`").cast("long").alias("key"),

@@ -65,7 +65,7 @@ def text_counts(texts: pa.Array) -> pa.Array:
         breaks = np.flatnonzero(newline)
         line_starts = np.unique(np.concatenate([w.offsets[:-1], breaks + 1]))
         line_starts = line_starts[line_starts < len(w.data)]
-        line_ends = np.append(line_starts[1:], len(w.data))
+        line_ends = np.append(line_starts, len(w.data))[1:]
         line_ends = line_ends - newline[line_ends - 1] if len(line_ends) else line_ends
         with_word = np.searchsorted(w.starts, line_starts) < np.searchsorted(w.starts, line_ends)
         line_starts, line_ends = line_starts[with_word], line_ends[with_word]
@@ -179,13 +179,20 @@ def judge(measured: DataFrame, levels: DataFrame, stratum: str = "lang") -> Data
 
 
 def quality_filter(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with their counts, ``base_failed`` and ``kept``."""
-    slim = docs.select("doc_id", "lang", "text")
-    levels = materialize(fit_levels(measure(slim).drop("text"), labels), "quality-levels")
-    return judge(measure(docs), levels)
+    """The documents with their counts, ``base_failed`` and ``kept``.
+
+    Texts are measured once: the measured rows are written, then read to fit the cutoffs and to judge.
+    """
+    return judge_measured(measure(docs), labels)
+
+
+def judge_measured(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """Verdicts for the rows of ``measure``."""
+    written = materialize(measured, "measured", compression="zstd")
+    return judge(written, materialize(fit_levels(written, labels), "quality-levels"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
-    judged = quality_filter(table(spark, base_dir, "documents").select("doc_id", "lang", "text"), table(spark, base_dir, "labels"))
-    return judged.drop("text")
+    docs = table(spark, base_dir, "documents").select("doc_id", "lang", "text")
+    return judge_measured(measure(docs).drop("text"), table(spark, base_dir, "labels"))

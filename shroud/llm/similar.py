@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shroud.llm.buckets import by_bucket, gather, scatter
 from shroud.llm.components import connected_components
 from shroud.llm.tables import arrow_function, materialize, ship_package, table
-from shroud.llm.words import Words, mix, sums, window_hashes, words
+from shroud.llm.words import SENT_SLICE_BYTES, Words, mix, sums, window_hashes, words
 
 SHINGLE = 5
 #: Smallest share of common tokens, as a fraction.
@@ -180,7 +180,7 @@ def candidate_pairs(docs: DataFrame, frequent: np.ndarray, n_buckets: int) -> Da
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in words(batch["text"], lower=True):
+            for w in words(batch["text"], lower=True, slice_bytes=SENT_SLICE_BYTES):
                 tokens, first = distinct(*shingles(w))
                 names, n = _set_names(tokens, first), np.diff(first)
                 marks, text, rare = signatures(tokens, first, frequent)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shroud.llm.buckets import PACKED, by_bucket, gather, scatter
 from shroud.llm.tables import arrow_function, materialize, ship_package, table, with_results
-from shroud.llm.words import Words, repeats, sums, window_hashes, words
+from shroud.llm.words import SENT_SLICE_BYTES, Words, repeats, sums, window_hashes, words
 
 WINDOW = 13
 MINIMISER = 4
@@ -98,7 +98,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, size = batch["id"].to_numpy(), batch["size"].to_numpy()
-            for w in words(batch["text"]):
+            for w in words(batch["text"], slice_bytes=SENT_SLICE_BYTES):
                 at, hashes = w.windows(WINDOW), w.hashes()
                 if not len(at):
                     continue

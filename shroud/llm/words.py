@@ -1,12 +1,13 @@
 """Words, lines and hashes of whole text columns, computed on Arrow buffers.
 
 A word is a run of bytes other than ASCII white space (``[^\\x20\\x09-\\x0D]+``).
-Texts are handled a slice of a few megabytes at a time, so memory does not
-depend on the batch; a text longer than a slice forms one of its own.
+Texts are handled a slice of a megabyte at a time, so memory does not depend on
+the batch; a text longer than a slice forms one of its own.
 
-Hashes are 64-bit sums over random byte values, the same for equal strings on
-every machine. Two different strings share a hash with a chance of about 1 in
-10^19; callers that need certainty compare the strings as well.
+Hashes have 64 bits and are the same for equal strings on every machine. Strings of
+less than ``LONG_SPAN`` bytes get a sum over random byte values. Such sums are alike
+for some regular strings of a thousand bytes or more, so longer ones get a BLAKE2
+digest. Two different strings then share a hash with a chance of about 1 in 10^19.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Slices for what is sent to buckets, where larger ones make fewer rows.
+SENT_SLICE_BYTES = 4 << 20
+LONG_SPAN = 128
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -41,9 +46,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-@lru_cache(maxsize=2)
-def _powers(log2: int) -> tuple[np.ndarray, np.ndarray]:
-    n = (1 << log2) + 1
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and its inverse for texts of ``size`` bytes; those for one slice are kept."""
+    return _slice_powers() if size <= SLICE_BYTES else _compute_powers(size)
+
+
+@lru_cache(maxsize=1)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _compute_powers(SLICE_BYTES)
+
+
+def _compute_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    n = size + 1
     out = []
     for base in (_BASE, _BASE_INVERSE):
         steps = np.full(n, base, np.uint64)
@@ -87,13 +101,17 @@ class Words:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the byte ranges from ``starts`` to ``ends``."""
-        power, inverse = _powers(max(22, int(len(self.data)).bit_length()))
+        power, inverse = _powers(len(self.data))
         if self._prefix is None:
             values = _BYTE_VALUES[self.data]
             values *= power[: len(self.data)]
             self._prefix = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(values, out=self._prefix[1:])
-        return mix((self._prefix[ends] - self._prefix[starts]) * inverse[starts])
+        hashes = mix((self._prefix[ends] - self._prefix[starts]) * inverse[starts])
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+            digest = blake2b(self.data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes
 
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shroud.llm import bpe, neighbours, packing, quality, similar, substrings, unigram, urls
 from shroud.llm.page_text import extract_text, visible_text
 from shroud.llm.warc import _derive, derive_records, digest
@@ -140,6 +141,32 @@ def test_quality_counts_and_cutoffs(spark, docs, empty):
     assert quality.quality_filter(empty, labels.limit(0)).isEmpty()
 
 
+def test_regular_long_words_and_lines_are_told_apart(spark):
+    """Thue-Morse words, for which sums over powers of a base agree."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    row = quality.measure(spark.createDataFrame([(f"{word}\n{other}\n{word}",)], "text string")).first()
+    assert row.n_dup_lines == 1
+    tail = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{word} {tail}"), (2, f"{other} {tail}"), (3, word), (4, other)], "doc_id long, text string")
+    assert {r.n_removed for r in substrings.remove_repeats(docs).collect()} == {0}
+    assert all(r.component_id == r.doc_id for r in similar.similar_documents(docs.where("doc_id > 2")).collect())
+
+
+def test_pipeline_keeps_the_first_of_similar_documents_and_all_their_tokens(spark, tmp_path):
+    texts = [" ".join(f"{w}{i}" for i in range(60)) for w in "abc"]
+    rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate([texts[0], texts[1], texts[0] + " more", None, "short", texts[2] + " " + texts[1]])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    library = Tokenizer.from_file(bpe.vocabulary_path())
+    kept = {0: texts[0], 1: texts[1], 5: texts[2]}
+    assert {r.doc_id: r.doc_tokens for r in pieces} == {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in kept.items()}
+    assert sum(r.length for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
+
+
 def test_url_rules(spark):
     cases = {
         "https://a.example.org/es/1?x": ("example.org/es/", "block"),
