@@ -154,10 +154,12 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def words(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+def words(
+    texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES, gaps: np.ndarray = _SPACE
+) -> Iterator[Words]:
     """The words of a string column, a slice of texts at a time; null counts as empty.
 
-    ``lower`` turns A-Z into a-z first.
+    ``lower`` turns A-Z into a-z first. ``gaps`` says of each byte whether it parts words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -173,12 +175,12 @@ def words(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES)
         end = min(max(end, row + 1), len(texts))
         data = everything[offsets[row] : offsets[end]]
         data = _LOWER[data] if lower else data
-        yield _split(row, data, offsets[row : end + 1] - offsets[row])
+        yield _split(row, data, offsets[row : end + 1] - offsets[row], gaps)
         row = end
 
 
-def _split(row: int, data: np.ndarray, offsets: np.ndarray) -> Words:
-    solid = ~_SPACE[data]
+def _split(row: int, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> Words:
+    solid = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.ones(len(data), bool)
