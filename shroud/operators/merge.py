@@ -76,24 +76,18 @@ def upsert(
     columns: Sequence[str] | None = None,
     check: bool = True,
     null_safe: bool = False,
-    broadcast_source: bool = False,
 ) -> DataFrame:
     """Update matched rows with every source column, insert the rest, delete nothing.
 
     ``null_safe`` makes NULL keys match each other, for result tables whose
     NULL key is a group of its own rather than an unknown.
 
-    By default the merge is one full outer join, which shuffles both sides on
-    the key (AQE splits skewed keys). ``broadcast_source`` is for a small change
-    set against a very large table: once a bounded count proves the source
-    small, it is broadcast and the target is read map-side without a shuffle.
-    It costs a few more, smaller jobs, so it only pays off on large targets.
+    The merge is one full outer join, which shuffles both sides on the key. For small
+    change sets against a very large table see ``shroud.operators.layers``.
     """
     columns = list(columns or target.columns)
     if check:
         check_single_match(target, source, keys)
-    if broadcast_source and not null_safe and source_rows_bound(source) is not None:
-        return _upsert_small_source(target, source, keys, columns)
     t = target.select(*columns, F.lit(True).alias("_in_target")).alias("_t")
     s = source.select(*columns, F.lit(True).alias("_in_source")).alias("_s")
     joined = t.join(s, _key_match("_t", "_s", keys, null_safe), "full_outer")
@@ -103,72 +97,6 @@ def upsert(
     )
 
 
-# Change sets up to this many rows are broadcast instead of shuffling the target.
-SMALL_SOURCE_ROWS = 1_000_000
-
-
-def source_rows_bound(source: DataFrame, limit: int = SMALL_SOURCE_ROWS) -> int | None:
-    """The source's row count when it is at most ``limit`` (read with a bounded count), else None."""
-    n = source.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def _upsert_small_source(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The same upsert with the (proven small) source broadcast.
-
-    The target is read map-side twice and never shuffled: once joined to the
-    source to update matched rows, once to find which source keys matched so
-    the rest can be inserted.
-    """
-    s = F.broadcast(source.select(*columns, F.lit(True).alias("_in_source")).alias("_s"))
-    t = target.select(*columns).alias("_t")
-    updated = t.join(s, _key_match("_t", "_s", keys), "left").select(
-        *[
-            F.when(F.col("_s._in_source").isNotNull(), F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}")).alias(c)
-            for c in columns
-        ]
-    )
-    source_keys = F.broadcast(source.select(*keys).distinct())
-    matched = t.join(source_keys, list(keys), "left_semi").select(*keys).distinct()
-    inserted = source.select(*columns).join(F.broadcast(matched), list(keys), "left_anti")
-    return updated.unionByName(inserted)
-
-
-def upsert_if_newer(
-    target: DataFrame,
-    source: DataFrame,
-    key: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    row_id: str,
-) -> DataFrame:
-    """Upsert keeping, per key, the row greatest by ``order`` (carried as columns).
-
-    Applying the same or an older source again changes nothing, so the merge
-    is idempotent and independent of how changes are cut into batches.
-    NULL-key source rows are inserted once per ``row_id``.
-    """
-    carried = list(columns) + [c for c in order if c not in columns] + ([row_id] if row_id not in columns and row_id not in order else [])
-    newest = latest_per_key(source.select(*carried), key, order, once_by=row_id)
-    keyed_src = newest.filter(F.col(key).isNotNull())
-    t = target.select(*carried, F.lit(True).alias("_in_target")).alias("_t")
-    s = keyed_src.select(*carried, F.lit(True).alias("_in_source")).alias("_s")
-    joined = t.join(s, _key_match("_t", "_s", [key]), "full_outer")
-    t_order = F.struct(*[F.col(f"_t.{c}") for c in order])
-    s_order = F.struct(*[F.col(f"_s.{c}") for c in order])
-    older_target = F.col("_t._in_target").isNull() | F.col(f"_t.{order[0]}").isNull() | (s_order > t_order)
-    take_source = F.col("_s._in_source").isNotNull() & older_target
-    merged = joined.select(
-        *[F.when(take_source, F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}")).alias(c) for c in carried]
-    )
-    null_src = newest.filter(F.col(key).isNull())
-    known = target.filter(F.col(key).isNull()).select(row_id)
-    fresh_nulls = null_src.join(known, row_id, "left_anti").select(*carried)
-    return merged.unionByName(fresh_nulls)
-
-
 class VersionedTable:
     """Committed versions of a table under ``root`` with an append-only commit log."""
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shroud.functions.text import normalize_category
 from shroud.operators import envelope as E
+from shroud.operators import layers as L
 from shroud.operators import merge as MG
 from shroud.operators import messages as M
 from shroud.operators import monitoring as MON
-from shroud.plans import landing
+from shroud.plans import changes, landing
 from shroud.session import new_work_dir
 from shroud.sources import bus
 from shroud.sources.spec import ingest_stream
@@ -180,42 +181,27 @@ def lambda_view_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-PROFILE_ORDER = ["batch_id", "changed_at", "change_id"]
-
-
 def upsert_change_stream(
     spark: SparkSession, profiles: DataFrame, changes_stream: DataFrame, root: str
 ) -> DataFrame:
-    """Merge each micro-batch of changes so the newest change per person wins.
+    """Apply each micro-batch of changes so that the newest change per person wins.
 
-    The table carries the order key of the change it holds, so a replayed or
+    A micro-batch stores only its changes. The table carries the order key of the change it holds, so a replayed or
     older change never overwrites a newer one and the result does not depend
     on how the stream is cut into micro-batches.
     """
-    columns = profiles.columns
-    carried = columns + ["batch_id", "changed_at", "change_id"]
-    base = profiles.select(
-        *columns,
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("change_id"),
-    )
-    table = MG.VersionedTable(spark, f"{root}/table")
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return MG.upsert_if_newer(current, batch.select(*carried), "person_id", PROFILE_ORDER, columns, "change_id")
-
-    sink = S.keyed_upsert_sink(table, ["person_id"], carried, merge=merge, base=base)
-    S.run_to_completion(S.start_batch_sink(changes_stream, sink, f"{root}/checkpoint"))
-    return S.latest_committed(table, base.schema).select(*columns)
+    table = changes.layered_profiles(spark, profiles, f"{root}/table")
+    sink = S.start_batch_sink(changes_stream, lambda batch, n: L.apply_micro_batch(table, batch, n), f"{root}/checkpoint")
+    S.run_to_completion(sink)
+    return table.read()
 
 
 def stream_upsert_profiles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Profiles kept current from the change feed read as a stream; a rerun with the same ``root`` resumes."""
     profiles = read_table(spark, base_dir, "profiles")
     changes_schema = read_table(spark, base_dir, "profile_changes").schema
-    changes = spark.readStream.schema(changes_schema).parquet(stream_location(base_dir, CHANGE_FILES))
-    return upsert_change_stream(spark, profiles, changes, root or new_work_dir(spark, "stream_upsert_profiles"))
+    feed = spark.readStream.schema(changes_schema).parquet(stream_location(base_dir, CHANGE_FILES))
+    return upsert_change_stream(spark, profiles, feed, root or new_work_dir(spark, "stream_upsert_profiles"))
 
 
 def secure_ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:

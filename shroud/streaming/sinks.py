@@ -163,11 +163,3 @@ def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
     batches = spark.read.parquet(path)
     latest = batches.select(F.max("batch")).scalar()
     return batches.filter(F.col("batch") == latest).drop("batch")
-
-
-def latest_committed(table: VersionedTable, empty_schema) -> DataFrame:
-    current = table.read()
-    if current is None:
-        return table.spark.createDataFrame([], empty_schema)
-    return current
-

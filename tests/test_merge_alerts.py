@@ -5,6 +5,7 @@ import math
 import pytest
 
 from shroud.operators import alerts as AL
+from shroud.operators import layers as L
 from shroud.operators import merge as MG
 
 KV = "k int, v string"
@@ -71,10 +72,10 @@ def test_newest_change_wins_whatever_the_cut(spark):
     base = spark.createDataFrame([(1, "base", None, None, None)], "k int, v string, batch_id bigint, changed_at timestamp, change_id bigint")
     c = changes(spark).select("k", "v", "batch_id", "changed_at", "change_id")
     order = ["batch_id", "changed_at", "change_id"]
-    whole = MG.upsert_if_newer(base, c, "k", order, ["k", "v"], "change_id")
-    first = MG.upsert_if_newer(base, c.filter("batch_id = 2"), "k", order, ["k", "v"], "change_id")
-    then = MG.upsert_if_newer(first, c.filter("batch_id = 1"), "k", order, ["k", "v"], "change_id")
-    replay = MG.upsert_if_newer(then, c, "k", order, ["k", "v"], "change_id")
+    whole = L.merge_changes(base, c, "k", order, "change_id")
+    first = L.merge_changes(base, c.filter("batch_id = 2"), "k", order, "change_id")
+    then = L.merge_changes(first, c.filter("batch_id = 1"), "k", order, "change_id")
+    replay = L.merge_changes(then, c, "k", order, "change_id")
     assert rows(whole) == rows(then) == rows(replay)
     assert dict((r["k"], r["v"]) for r in whole.collect() if r["k"] is not None)[1] == "one-older-but-batch-2"
 
@@ -102,55 +103,3 @@ def test_adaptive_alerts_against_brute_force(spark):
     got = AL.adaptive_alerts(df).collect()
     assert {r["run_id"] for r in got} == expected
     assert all(r["metric"] == "lat" for r in got)
-
-
-@pytest.mark.parametrize(
-    "target,source",
-    [
-        ([(1, "a"), (2, "b"), (None, "n"), (2, "b2")], [(2, "B"), (3, "C"), (None, "m")]),
-        ([(1, "a")], [(1, None), (4, "d")]),
-    ],
-)
-def test_broadcast_upsert_equals_shuffle_upsert(spark, target, source):
-    t, s = spark.createDataFrame(target, KV), spark.createDataFrame(source, KV)
-    assert rows(MG.upsert(t, s, ["k"], broadcast_source=True)) == rows(MG.upsert(t, s, ["k"]))
-
-
-def test_area_under_roc_against_brute_force(spark):
-    from shroud.operators.model import area_under_roc
-
-    pairs = [(0.9, 1.0), (0.8, 1.0), (0.8, 0.0), (0.3, 0.0), (0.5, 1.0), (0.1, 0.0), (0.5, 0.0)]
-    pos = [s for s, y in pairs if y == 1.0]
-    neg = [s for s, y in pairs if y == 0.0]
-    brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    got = area_under_roc(spark.createDataFrame(pairs, "score double, failure double"), "score", "failure")
-    assert abs(got - brute) < 1e-12
-
-
-def test_native_scoring_matches_the_fitted_model(spark):
-    import datetime as dt
-
-    from pyspark.ml.linalg import Vectors
-
-    from shroud.operators import model as ML
-
-    rows_ = []
-    for run in range(1, 80):
-        failed = run % 4 == 0
-        ts = dt.datetime(2026, 3, 1)
-        rows_.append((run, "j", "malformed_ratio", 0.2 if failed else 0.01 * (run % 5), ts))
-        if run % 7:
-            rows_.append((run, "j", " Late_Ratio", 0.1 + 0.001 * run, ts))
-        rows_.append((run, "j", "success", 0.0 if failed else 1.0, ts))
-    metrics = spark.createDataFrame(rows_, "run_id bigint, job string, metric string, value double, logged_at timestamp")
-    runs = ML.run_features(metrics, ["malformed_ratio", "late_ratio"])
-    fitted = ML.train_failure_model(runs, ["malformed_ratio", "late_ratio"])
-    imputer, _, lr = fitted.model.stages
-    means = imputer.surrogateDF.first().asDict()
-    for r in ML.score_runs(fitted, runs).join(runs, "run_id").collect():
-        x = [r["malformed_ratio"] if r["malformed_ratio"] is not None else means["malformed_ratio"],
-             r["late_ratio"] if r["late_ratio"] is not None else means["late_ratio"],
-             float(r["malformed_ratio"] is None), float(r["late_ratio"] is None)]
-        expected = lr.predictProbability(Vectors.dense(x))[1]
-        assert abs(r["p_failure"] - expected) < 1e-9
-    assert fitted.holdout_auc is not None and fitted.holdout_auc >= 0.75

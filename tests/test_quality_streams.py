@@ -142,6 +142,9 @@ JOBS = {
     "pseudonymous_activity": (messages.pseudonymous_activity, ["raw_messages", "profiles"]),
     "payload_quarantine": (messages.payload_quarantine, ["raw_messages"]),
     "upsert_profiles": (changes.upsert_profiles, ["profiles", "profile_changes"]),
+    "apply_change_batches_at_scale": (changes.apply_change_batches_at_scale, ["profiles", "profile_changes"]),
+    "profile_history": (changes.profile_history, ["profiles", "profile_changes"]),
+    "activity_as_of_profile": (changes.activity_as_of_profile, ["raw_messages", "profiles", "profile_changes"]),
     "upsert_change_summary": (changes.upsert_change_summary, ["profiles", "profile_changes"]),
     "email_domain_summary": (profiles.email_domain_summary, ["profiles"]),
     "duplicate_key_report": (quality.duplicate_key_report, list(quality.TABLE_KEYS)),
