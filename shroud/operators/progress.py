@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -38,11 +40,22 @@ class ProgressRecord:
         finally:
             stream.close()
 
+    def update(self, change: Callable[[dict | None], dict]) -> None:
+        """Commit what ``change`` makes of the newest state, again if another job has committed meanwhile."""
+        while True:
+            n = self._newest()
+            state = change(self.read())
+            if self._newest() == n and self._take(n + 1, state):
+                return
+
     def commit(self, state: dict) -> None:
         n = self._newest() + 1
-        staged, final = self._path(self.folder, f"{n}.tmp"), self._path(self.folder, f"{n}.json")
+        if not self._take(n, state):
+            raise RuntimeError(f"state {n} of {self.folder} exists already: another run has gone on from the same state")
+
+    def _take(self, n: int, state: dict) -> bool:
+        staged, final = self._path(self.folder, f"{n}-{uuid.uuid4().hex}.tmp"), self._path(self.folder, f"{n}.json")
         out = self._fs.create(staged, True)
         out.write(bytearray(json.dumps(state).encode()))
         out.close()
-        if not self._fs.rename(staged, final):
-            raise RuntimeError(f"{final} exists already: another run has gone on from the same state")
+        return not self._fs.exists(final) and self._fs.rename(staged, final)
