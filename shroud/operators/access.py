@@ -6,8 +6,7 @@ sensitive and visible only through a grant to one of the user's roles. Column
 names compare without case, role names exactly; repeated grants and grants on
 missing columns change nothing.
 
-The projection for a user is resolved from the grant rows of one table: policy
-metadata bounded by roles x columns, not by data. The rest (matrices, per-user
+The projection for a user is resolved from one row for each sensitive column of the table. The rest (matrices, per-user
 lists) is computed as Spark joins over the grant and membership tables.
 """
 
@@ -18,36 +17,24 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on grant rows of one table that a projection may be resolved from.
-MAX_GRANTS_PER_TABLE = 100_000
-
-
 def table_grants(grants: DataFrame, table_name: str) -> DataFrame:
-    """Distinct (role, lower-case column) grants of one table."""
+    """Distinct (role, lower-case column) grants of one table; one without a role makes its column sensitive."""
     return (
         grants.filter(F.col("table_name") == F.lit(table_name))
         .select("role", F.lower("column_name").alias("column_key"))
-        .filter(F.col("role").isNotNull())
         .distinct()
     )
 
 
-def _grant_rows(grants: DataFrame, table_name: str) -> list:
-    rows = table_grants(grants, table_name).limit(MAX_GRANTS_PER_TABLE + 1).collect()
-    if len(rows) > MAX_GRANTS_PER_TABLE:
-        raise ValueError(f"more than {MAX_GRANTS_PER_TABLE} grants on {table_name}")
-    return rows
-
-
 def resolve_visible_columns(
     columns: Sequence[str], grants: DataFrame, table_name: str, roles: Iterable[str] | None
 ) -> list[str]:
     """The columns, in table order, visible to a holder of ``roles``."""
-    rows = _grant_rows(grants, table_name)
-    held = set(roles or [])
-    sensitive = {r["column_key"] for r in rows}
-    granted = {r["column_key"] for r in rows if r["role"] in held}
-    return [c for c in columns if c.lower() not in sensitive or c.lower() in granted]
+    held = [r for r in roles or [] if r is not None]
+    of_table = table_grants(grants, table_name).filter(F.col("column_key").isin([c.lower() for c in columns]))
+    granted = F.bool_or(F.coalesce(F.col("role").isin(held), F.lit(False))) if held else F.lit(False)
+    sensitive = {r["column_key"]: r["granted"] for r in of_table.groupBy("column_key").agg(granted.alias("granted")).collect()}
+    return [c for c in columns if sensitive.get(c.lower(), True)]
 
 
 def access_control(
@@ -101,7 +88,6 @@ def user_visible_columns(
 ) -> DataFrame:
     """Per user: sorted distinct roles and the columns their union of roles may see."""
     g = table_grants(grants, table_name)
-    sensitive = sorted({r["column_key"] for r in _grant_rows(grants, table_name)})
     memberships = members.select("user_name", "role").distinct()
     per_user = (
         memberships.join(g, "role", "left")
@@ -112,7 +98,7 @@ def user_visible_columns(
         )
     )
     listed = F.array(*[F.lit(c) for c in columns])
-    public = [c for c in columns if c.lower() not in sensitive]
+    public = resolve_visible_columns(columns, grants, table_name, None)
     visible = F.filter(
         listed,
         lambda c: c.isin(public) | F.array_contains(F.col("granted"), F.lower(c)),

@@ -84,7 +84,7 @@ def _typed_fields(payload: Column, ok: Column) -> list[Column]:
     ]
 
 
-def parse_envelope(df: DataFrame, keep_payload: bool = False) -> DataFrame:
+def parse_envelope(df: DataFrame, keep_payload: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type each message's JSON payload under the declared record schema.
 
     ``parse_ok`` is true when the value is present and is a JSON object; when
@@ -92,10 +92,12 @@ def parse_envelope(df: DataFrame, keep_payload: bool = False) -> DataFrame:
     fields are ignored, and a field of the wrong JSON kind is NULL.
 
     With ``keep_payload`` the frame also carries ``payload`` (VARIANT) and
-    ``raw_value`` (text) for checks that need the untyped fields.
+    ``raw_value`` (text) for checks that need the untyped fields. Columns of ``keep`` are
+    carried as they are.
     """
     raw_value = utf8_text(F.col("value"))
     staged = df.select(
+        *keep,
         "topic",
         "partition",
         "offset",
@@ -107,6 +109,7 @@ def parse_envelope(df: DataFrame, keep_payload: bool = False) -> DataFrame:
     payload = F.col("payload")
     ok = P.is_json_object(payload, F.col("raw_value"))
     columns = [
+        *keep,
         "topic",
         "partition",
         "offset",

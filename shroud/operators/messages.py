@@ -317,9 +317,9 @@ def clear_value_leaks(protected: DataFrame, parsed: DataFrame) -> DataFrame:
             )
         ).alias("p")
     ).select("p.*").filter(F.col("v").isNotNull())
-    hits = shown.join(clear, "v").groupBy("protected_column", "clear_kind").agg(
-        F.count(F.lit(1)).alias("n_matches")
-    )
+    # Few masked categories make up many rows, so equal values are counted before the join.
+    shown = shown.groupBy("protected_column", "v").agg(F.count(F.lit(1)).alias("n"))
+    hits = shown.join(clear, "v").groupBy("protected_column", "clear_kind").agg(F.sum("n").alias("n_matches"))
     grid = spark.createDataFrame(
         [(c, k) for c in ("id", "category") for k in ("id", "email", "source_key")],
         "protected_column string, clear_kind string",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shroud.operators import drift as D
 from shroud.operators import envelope as E
 from shroud.operators import messages as M
+from shroud.plans.streams import secure_stream_ingest
 from shroud.session import new_work_dir
 from shroud.sinks.lake import write_table
 from shroud.sources.tables import read_table
@@ -98,8 +100,11 @@ def pseudonymous_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.pseudonymous_activity(_parsed(spark, base_dir), read_table(spark, base_dir, "profiles"))
 
 
-def clear_value_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count clear ids, emails and sender keys found in the protected message table."""
-    parsed = _parsed(spark, base_dir)
-    return M.clear_value_leaks(M.protect_messages(parsed), parsed)
+def value_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and category: how far the distribution of values has moved from the day before."""
+    return D.value_drift(_parsed(spark, base_dir))
+
 
+def clear_value_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count clear ids, emails and sender keys found in the protected message table as it was landed."""
+    return M.clear_value_leaks(secure_stream_ingest(spark, base_dir), _parsed(spark, base_dir))

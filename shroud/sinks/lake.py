@@ -78,19 +78,24 @@ def publish_table(
     SQL text.
     """
     if location:
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db) LOCATION :loc",
-            args={"db": database, "loc": location},
-        )
+        create_database(spark, database, location)
     else:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
     reader = spark.read.format(fmt)
     if schema:
         reader = reader.schema(schema)
-    reader.load(path).write.format(fmt).mode("overwrite").saveAsTable(
-        _quoted(database, table)
-    )
-    return spark.table(_quoted(database, table))
+    return replace_catalog_table(reader.load(path), table, database, fmt)
+
+
+def replace_catalog_table(df: DataFrame, table: str, database: str, fmt: str = "parquet") -> DataFrame:
+    """Write a frame as a managed table of an existing database, replacing an older one."""
+    df.write.format(fmt).mode("overwrite").saveAsTable(_quoted(database, table))
+    return df.sparkSession.table(_quoted(database, table))
+
+
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create a database at a location unless it exists."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db) LOCATION :loc", args={"db": database, "loc": location})
 
 
 def _quoted(*parts: str) -> str:

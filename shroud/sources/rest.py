@@ -37,19 +37,26 @@ RECORD_FIELDS = ["id", "timestamp", "value", "category", "is_active"]
 # ---------------------------------------------------------------- fetching
 
 
-def http_get(url: str, timeout_s: float) -> tuple[int, str, str]:
-    """One GET; returns (status, content type, body text).
+def http_get(url: str, timeout_s: float, headers: dict[str, str] | None = None) -> tuple[int | None, str, str]:
+    """One GET; returns (status, content type, body text). An address that can't be reached has no status.
 
     ``file://`` URLs are served too (status 200), which replays archived pages.
     """
-    req = urllib.request.Request(url, method="GET")
     try:
+        req = urllib.request.Request(url, method="GET", headers=headers or {})
         with urllib.request.urlopen(req, timeout=timeout_s) as resp:
             status = getattr(resp, "status", None) or 200
             ctype = resp.headers.get("Content-Type", "") if resp.headers else ""
             return status, ctype, resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, err.headers.get("Content-Type", ""), err.read().decode("utf-8", "replace")
+    except (OSError, ValueError) as err:
+        return None, "", type(err).__name__
+
+
+def is_temporary(status: int | None) -> bool:
+    """Whether another attempt may succeed: no answer, too many requests, or an error of the server."""
+    return status is None or status == 429 or 500 <= status <= 599
 
 
 def _resolve(path: str):
@@ -105,8 +112,8 @@ class _RestPagesReader(DataSourceReader):
             status, ctype, body = fetch(partition.url, self.timeout_s)
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             yield (partition.request_id * 100 + attempt, partition.url, self.endpoint,
-                   partition.page, int(status), fetched, ctype, body)
-            if status in (429, 500, 502, 503, 504) and attempt < self.retries:
+                   partition.page, status, fetched, ctype, body)
+            if is_temporary(status) and attempt < self.retries:
                 attempt += 1
                 time.sleep(self.backoff_s * attempt)
                 continue
@@ -224,19 +231,18 @@ def parse_pages(log: DataFrame) -> ParsedPages:
             *_typed_record({f: F.variant_get(F.col("e"), f"$['{f}']", "variant") for f in RECORD_FIELDS}),
         )
     )
+    def record_at(i: Column) -> Column:
+        return F.struct(*(F.try_element_at(F.try_element_at("cols", F.lit(f)), i + 1).alias(f) for f in RECORD_FIELDS))
+
+    indexes = F.sequence(F.lit(0), F.col("n_records") - 1)
     from_columns = (
         pages.filter(F.col("reason").isNull() & F.col("rows").isNull() & (F.col("n_records") > 0))
-        .select("url", "page", "cols", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("i"))
+        .select("url", "page", F.posexplode(F.transform(indexes, record_at)).alias("record_index", "e"))
         .select(
             "url",
             "page",
-            F.col("i").cast("int").alias("record_index"),
-            *_typed_record(
-                {
-                    f: F.try_element_at(F.try_element_at(F.col("cols"), F.lit(f)), F.col("i") + 1)
-                    for f in RECORD_FIELDS
-                }
-            ),
+            F.col("record_index").cast("int").alias("record_index"),
+            *_typed_record({f: F.col(f"e.{f}") for f in RECORD_FIELDS}),
         )
     )
     records = from_list.unionByName(from_columns)

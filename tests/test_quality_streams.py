@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shroud.operators import envelope as E
 from shroud.operators import profiling as PF
 from shroud.operators import quality as Q
-from shroud.plans import changes, lake, landing, messages, profiles, quality, streams
+from shroud.plans import changes, lake, landing, messages, profiles, protection, quality, streams
 from shroud.plans.reference_sql import reference_sql
 from shroud.sinks.lake import write_table
 from shroud.sources import bus
@@ -145,6 +145,8 @@ JOBS = {
     "apply_change_batches_at_scale": (changes.apply_change_batches_at_scale, ["profiles", "profile_changes"]),
     "profile_history": (changes.profile_history, ["profiles", "profile_changes"]),
     "activity_as_of_profile": (changes.activity_as_of_profile, ["raw_messages", "profiles", "profile_changes"]),
+    "k_anonymous_profiles": (protection.k_anonymous_profiles, ["profiles"]),
+    "rotate_salt": (protection.rotate_salt, ["landing_records", "raw_messages"]),
     "upsert_change_summary": (changes.upsert_change_summary, ["profiles", "profile_changes"]),
     "email_domain_summary": (profiles.email_domain_summary, ["profiles"]),
     "duplicate_key_report": (quality.duplicate_key_report, list(quality.TABLE_KEYS)),
