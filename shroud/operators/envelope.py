@@ -34,6 +34,14 @@ ENVELOPE_SCHEMA = StructType(
         StructField("timestampType", IntegerType()),
     ]
 )
+#: The envelope with its bytes decoded.
+DECODED_SCHEMA = StructType(
+    [
+        StructField("key", StringType()),
+        StructField("value", StringType()),
+        *ENVELOPE_SCHEMA.fields[2:],
+    ]
+)
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 MESSAGE_KEY = ["topic", "partition", "offset"]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shroud.functions.text import normalize_category
 from shroud.operators import envelope as E
@@ -63,10 +64,21 @@ def stream_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(land(stream, new_work_dir(spark, "stream_to_table")))
 
 
+def preview_topic(spark: SparkSession, folder: str, out: str, glob: str | None = TOPIC_FILES, available_now: bool = False) -> StreamingQuery:
+    """Start a preview of the decoded topic into ``out``; the caller stops the query."""
+    return S.start_preview(E.decode_envelope(_raw_stream(spark, folder, glob)), out, available_now=available_now)
+
+
+def read_preview(spark: SparkSession, out: str) -> DataFrame:
+    """What a preview has shown so far."""
+    return J.read_landed(spark, f"{out}/rows", E.DECODED_SCHEMA).select(*E.DECODED_SCHEMA.names)
+
+
 def stream_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What the stream delivered until it caught up, kept in files so that a topic of any size fits."""
-    decoded = E.decode_envelope(_raw_stream(spark, base_dir))
-    return J.read_landed(spark, land(decoded, new_work_dir(spark, "stream_preview")), decoded.schema)
+    """Everything the preview received until the stream caught up."""
+    out = new_work_dir(spark, "stream_preview")
+    S.run_to_completion(preview_topic(spark, base_dir, out, available_now=True))
+    return read_preview(spark, out)
 
 
 def stream_catch_up_restart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,15 +108,25 @@ def stream_dedup_redeliveries(spark: SparkSession, base_dir: str, max_files: int
     )
 
 
-def stream_windowed_counts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """Hourly event-time counts per category over the landed stream, each message counted once.
+def stream_windowed_counts(
+    spark: SparkSession, base_dir: str, max_files: int | None = None, root: str | None = None
+) -> DataFrame:
+    """Hourly event-time counts per category of the stream, each message counted once.
 
-    Counts come from the landed rows, so they don't depend on how the stream was
-    cut into micro-batches or in which order its files came.
+    Messages are landed once, and the landed rows are counted as a stream with a one-hour watermark. The hours of rows
+    that came behind the watermark are counted again from the landed rows, so results don't depend
+    on how the stream was cut into micro-batches or in which order its files came. A rerun with the same ``root`` resumes.
     """
+    root = root or new_work_dir(spark, "stream_windowed_counts")
     parsed = E.parse_envelope(_raw_stream(spark, base_dir, max_files=max_files))
-    table = land_once(parsed, new_work_dir(spark, "stream_windowed_counts"), "broker_time")
-    return J.hourly_counts(J.read_landed(spark, table, parsed.schema))
+    table = land_once(parsed, root, "broker_time")
+    rows = spark.readStream.schema(parsed.schema).parquet(table).select(*parsed.columns)
+    counting = S.start_batch_sink(
+        J.hourly_counts(rows), S.epoch_folder_writer(f"{root}/counts"), f"{root}/counts_checkpoint", output_mode="update"
+    )
+    S.run_to_completion(counting)
+    counts = spark.read.schema(J.WINDOW_SCHEMA + ", batch INT").parquet(f"{root}/counts")
+    return J.complete_hours(counts, spark.read.schema(parsed.schema).parquet(table))
 
 
 def _quality_landing(spark: SparkSession, base_dir: str, thresholds: DataFrame | None) -> J.QualityLanding:
@@ -121,7 +143,7 @@ def stream_quality_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily stream quality metrics crossing their thresholds (static table per micro-batch)."""
+    """Daily stream quality metrics crossing their thresholds, a static table joined to each micro-batch."""
     thresholds = read_table(spark, base_dir, "alert_thresholds")
     return _quality_landing(spark, base_dir, thresholds).alert_rows(spark)
 

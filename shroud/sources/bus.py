@@ -10,8 +10,10 @@ with the same envelope schema stands in for the topic
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shroud.operators.envelope import ENVELOPE_SCHEMA
+from shroud.session import path_exists
 from shroud.sources.tables import stream_location
 
 #: Input of one micro-batch, so that a long backlog is worked off in steps.
@@ -51,25 +53,40 @@ def read_landed_topic_stream(
     folder: str,
     table: str | None = None,
     max_files_per_trigger: int | None = None,
-    latest_first: bool = False,
     max_bytes_per_trigger: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the envelope files of a folder, or of one table in it, oldest first (``earliest`` offsets).
 
     A micro-batch takes ``max_files_per_trigger`` files if given, else about
-    ``max_bytes_per_trigger``. ``latest_first`` with ``max_files_per_trigger=1``
-    starts from the newest file.
+    ``max_bytes_per_trigger``.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    if latest_first:
-        reader = reader.option("latestFirst", "true")
     return reader.parquet(stream_location(folder, table) if table else folder)
 
 
 def read_landed_topic(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The same envelope files as a bounded table."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/{table}" if table else folder)
+
+
+def read_landed_topic_from_latest(
+    spark: SparkSession, folder: str, table: str | None, subscription: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream only messages that arrive after subscribing, as a broker's ``latest`` does.
+
+    The first call records the newest offset of every topic partition under ``subscription``; later calls
+    go on from there. The stream keeps rows past those offsets; partitions unseen at subscription are read in full.
+    """
+    if not path_exists(spark, subscription):
+        newest = read_landed_topic(spark, folder, table).groupBy("topic", "partition").agg(F.max("offset").alias("start_offset"))
+        newest.write.mode("overwrite").parquet(subscription)
+    offsets = spark.read.parquet(subscription)
+    stream = read_landed_topic_stream(spark, folder, table, max_files_per_trigger)
+    newer = stream.join(offsets, ["topic", "partition"], "left").filter(
+        F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
+    )
+    return newer.select(*ENVELOPE_SCHEMA.names)

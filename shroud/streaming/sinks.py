@@ -10,7 +10,7 @@
 * ``keyed_upsert_sink``: a ``foreachBatch`` callback merging each micro-batch
   into a ``VersionedTable`` keyed by columns; the version is the batch id, so a
   replayed batch that was already committed is skipped.
-* ``start_preview``: console (or in-memory, for tests) preview in append mode.
+* ``start_preview``: preview on the console or in a folder, in append mode.
 
 By default queries run with ``trigger(availableNow=True)``: process the whole
 backlog in rate-limited micro-batches, then stop on their own.
@@ -80,14 +80,18 @@ def start_batch_sink(
 
 
 def start_preview(
-    df: DataFrame, sink: str = "console", query_name: str | None = None, available_now: bool = False
+    df: DataFrame, folder: str | None = None, query_name: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
-    """Preview the stream in append mode; returns the running query for the caller to stop."""
-    writer = df.writeStream.format(sink).outputMode("append")
+    """Preview the stream in append mode; returns the running query for the caller to stop.
+
+    Rows are shown on the console, or kept in files under ``folder``, so that a topic of any size fits.
+    """
+    if folder:
+        handle = epoch_folder_writer(f"{folder}/rows")
+        return start_batch_sink(df, handle, f"{folder}/checkpoint", available_now=available_now, query_name=query_name)
+    writer = df.writeStream.format("console").option("truncate", "false").outputMode("append")
     if query_name:
         writer = writer.queryName(query_name)
-    if sink == "console":
-        writer = writer.option("truncate", "false")
     return _triggered(writer, available_now, None).start()
 
 

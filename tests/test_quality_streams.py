@@ -14,6 +14,7 @@ from shroud.plans import changes, lake, landing, messages, profiles, protection,
 from shroud.plans.reference_sql import reference_sql
 from shroud.sinks.lake import write_table
 from shroud.sources import bus
+from shroud.sources.spec import ingest_stream
 from shroud.streaming import jobs as J
 from shroud.streaming import sinks as S
 
@@ -96,8 +97,8 @@ def test_stream_landing_equals_batch_and_restart_adds_nothing(spark, tiny_dir, s
 def test_stream_dedup_and_quality_match_batch(spark, tiny_dir, scratch):
     topic = f"{scratch}/topic"
     raw = _split_topic(spark, tiny_dir, topic)
-    stream = J.dedup_redeliveries(E.decode_envelope(bus.read_landed_topic_stream(spark, topic, None, 1)))
-    deduped = spark.read.parquet(streams.land(stream, f"{scratch}/dedup"))
+    stream = E.decode_envelope(bus.read_landed_topic_stream(spark, topic, None, 1))
+    deduped = spark.read.parquet(streams.land_once(stream, f"{scratch}/dedup", "timestamp"))
     assert deduped.count() == raw.dropDuplicates(["topic", "partition", "offset"]).count()
     handler = J.QualityLanding(f"{scratch}/quality")
     parsed = E.parse_envelope(bus.read_landed_topic_stream(spark, topic, None, 1), keep_payload=True).drop("payload")
@@ -281,7 +282,53 @@ def test_hourly_counts_stream_equals_batch(spark, tiny_dir, scratch):
             assert abs(g[k]["value_sum"] - e[k]["value_sum"]) < 1e-6
 
 
-def test_preview_is_read_from_files(spark, tiny_dir):
-    preview = streams.stream_preview(spark, tiny_dir)
-    assert preview.inputFiles()
-    assert preview.count() == spark.read.parquet(f"{tiny_dir}/raw_messages.parquet").count()
+def test_a_preview_runs_until_it_is_stopped(spark, tiny_dir, scratch):
+    query = streams.preview_topic(spark, tiny_dir, scratch)
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    assert not query.isActive
+    raw = spark.read.parquet(f"{tiny_dir}/raw_messages.parquet")
+    shown = streams.read_preview(spark, scratch)
+    assert shown.exceptAll(E.decode_envelope(raw)).isEmpty() and shown.count() == raw.count()
+
+
+def test_a_spec_with_latest_lands_only_newer_messages(spark, tiny_dir, scratch):
+    raw = spark.read.parquet(f"{tiny_dir}/raw_messages.parquet")
+    topic, root = f"{scratch}/topic", f"{scratch}/landed"
+    spec = {"type": "kafka", "params": {"path": topic, "starting_offsets": "latest", "subscription": f"{scratch}/offsets"}}
+    raw.filter("offset < 20").coalesce(1).write.parquet(topic)
+    streams.land(ingest_stream(spark, spec), root)
+    raw.filter("offset >= 20").coalesce(1).write.mode("append").parquet(topic)
+    landed = spark.read.parquet(streams.land(ingest_stream(spark, spec), root))
+    new = E.decode_envelope(raw.filter("offset >= 20"))
+    assert landed.exceptAll(new).isEmpty() and landed.count() == new.count()
+
+
+def test_alerts_of_a_day_are_replaced_when_more_of_it_arrives(spark, scratch):
+    """Made-up messages: a day with too few at first, then with enough."""
+    thresholds = spark.createDataFrame([("messages_per_day", 3.0, None)], "metric string, min_value double, max_value double")
+    rows = lambda *offsets: spark.createDataFrame([(None, b"{}", "t", 0, o, datetime.datetime(2026, 3, 1), 0) for o in offsets], E.ENVELOPE_SCHEMA)
+    topic = f"{scratch}/topic"
+    found = []
+    for offsets in ((1, 2), (3, 4)):
+        rows(*offsets).coalesce(1).write.mode("append").parquet(topic)
+        handler = J.QualityLanding(f"{scratch}/quality", thresholds)
+        parsed = E.parse_envelope(bus.read_landed_topic_stream(spark, topic), keep_payload=True).drop("payload")
+        S.run_to_completion(S.start_batch_sink(parsed, handler, f"{scratch}/checkpoint"))
+        found.append([(r.metric, r.value) for r in handler.alert_rows(spark).collect()])
+    assert found == [[("messages_per_day", 2.0)], []]
+
+
+def test_hours_behind_the_watermark_are_counted_again(spark, tiny_dir, scratch):
+    """Three deliveries to one job, the oldest messages last."""
+    raw = spark.read.parquet(f"{tiny_dir}/raw_messages.parquet")
+    folder, root = f"{scratch}/in", f"{scratch}/job"
+    for part in (2, 1, 0):
+        chunk = raw.filter(F.pmod(F.hour("timestamp") + F.dayofmonth("timestamp"), F.lit(3)) == part)
+        chunk.coalesce(1).write.mode("append").parquet(f"{folder}/raw_messages.parquet")
+        counts = streams.stream_windowed_counts(spark, folder, root=root)
+    key = lambda r: (r.window_start, r.category)
+    plain = lambda df: {key(r): (r.n_messages, r.n_sources, round(r.value_sum or 0, 6)) for r in df.collect()}
+    whole = J.hourly_counts(E.parse_envelope(raw))
+    assert plain(counts) == plain(whole) and counts.count() == whole.count()
