@@ -42,7 +42,8 @@ _SCHEMA = (
     "source_payload_digest string, content_type string, content_length long, block_digest string, block string"
 )
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
-
+#: Where pages name their charset themselves, within the first kilobyte.
+_META_CHARSET = re.compile(rb"<meta\b[^>]*?charset\s*=\s*[\"']?\s*([\w.:-]+)", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -51,14 +52,22 @@ def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Header lines, headers by lower-case name, and payload of an HTTP response."""
+Headers = list[tuple[str, str]]
+
+
+def split_response(block: bytes) -> tuple[str, Headers, bytes]:
+    """Header lines, headers by lower-case name in their order, and payload of an HTTP response."""
     head, gap, payload = block.partition(b"\r\n\r\n")
     if not gap or not head.startswith(b"HTTP/"):
-        return "", {}, block
+        return "", [], block
     text = head.decode("latin-1")
     pairs = (line.partition(":") for line in text.split("\r\n")[1:])
-    return text, {name.strip().lower(): value.strip() for name, _, value in pairs}, payload
+    return text, [(name.strip().lower(), value.strip()) for name, _, value in pairs], payload
+
+
+def header(headers: Headers, name: str) -> str:
+    """A header's value; that of a repeated one has all of them, parted by commas."""
+    return ",".join(v for n, v in headers if n == name)
 
 
 def unchunked(payload: bytes) -> bytes:
@@ -92,9 +101,9 @@ def inflated(payload: bytes) -> bytes:
     return payload
 
 
-def decoded(payload: bytes, headers: dict[str, str]) -> bytes | None:
+def decoded(payload: bytes, headers: Headers) -> bytes | None:
     """The payload without its transfer and content codings; None if one of them is unknown."""
-    codings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    codings = f"{header(headers, 'content-encoding')},{header(headers, 'transfer-encoding')}".lower().split(",")
     for coding in map(str.strip, reversed(codings)):
         if coding == "chunked":
             payload = unchunked(payload)
@@ -105,27 +114,37 @@ def decoded(payload: bytes, headers: dict[str, str]) -> bytes | None:
     return payload
 
 
+def as_text(payload: bytes, charset: str) -> str:
+    """The payload in its charset, or in UTF-8 if that is unknown or isn't one of text; bad bytes become U+FFFD."""
+    try:
+        text = payload.decode(charset, "replace")
+        text.encode()
+        return text
+    except (LookupError, ValueError):
+        return payload.decode("utf-8", "replace")
+
+
 def payload_text(payload: bytes, content_type: str) -> str | None:
-    """Visible text of an HTML page, other text as it is; None for other content."""
-    kind = content_type.partition(";")[0].strip().lower()
+    """Visible text of an HTML page, other text as it is; None for other content.
+
+    The charset is that of the header, else the one that a page names, else UTF-8.
+    """
+    kind = re.split("[;,]", content_type)[0].strip().lower()
     if kind and not kind.startswith("text/") and kind != "application/xhtml+xml":
         return None
-    charset = _CHARSET.search(content_type)
-    try:
-        text = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        text = payload.decode("utf-8", "replace")
-    return text if kind.startswith("text/") and kind != "text/html" else visible_text(text)
+    is_page = kind == "text/html" or not kind.startswith("text/")
+    named, own = _CHARSET.search(content_type), _META_CHARSET.search(payload[:1024]) if is_page else None
+    text = as_text(payload, named[1] if named else own[1].decode() if own else "utf-8")
+    return visible_text(text) if is_page else text
 
 
 def _derive(source: str | None, block: bytes) -> Iterator[tuple[str, str | None, str, str, str, str]]:
     head, headers, payload = split_response(block)
     payload_digest = digest(payload)
     content = decoded(payload, headers)
-    text = None if content is None else payload_text(content, headers.get("content-type", ""))
-    fields = {"source-payload-digest": payload_digest, "source-payload-length": len(payload)}
-    fields |= {f"source-{name}": value for name, value in headers.items()}
-    described = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+    text = None if content is None else payload_text(content, header(headers, "content-type"))
+    fields = [("payload-digest", payload_digest), ("payload-length", len(payload)), *headers]
+    described = "".join(f"source-{name}: {value}\r\n" for name, value in fields)
     kinds = [("metadata", "application/warc-fields", described)]
     if text is not None:
         kinds.append(("conversion", "text/plain; charset=utf-8", text))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shroud.llm import bpe, neighbours, packing, quality, similar, substrings, unigram, urls
 from shroud.llm.page_text import extract_text, visible_text
-from shroud.llm.warc import _derive, derive_records, digest
+from shroud.llm.warc import _derive, derive_records, digest, serialized
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i}" for i in range(400))
@@ -247,6 +247,36 @@ def test_archived_text_is_read_without_its_codings(headers, encode):
     assert metadata[3] == digest(stored)
 
 
+@pytest.mark.parametrize(
+    ("content_type", "payload", "text"),
+    [
+        ("text/html; charset=windows-1251", "<p>Привет".encode("cp1251"), "Привет"),
+        ("text/html", "<meta charset='windows-1251'><p>Привет".encode("cp1251"), "Привет"),
+        ("text/html", "<meta http-equiv=a content='text/html; charset=koi8-r'><p>Привет".encode("koi8-r"), "Привет"),
+        ("text/html; charset=utf-8", "<meta charset=koi8-r><p>Привет".encode(), "Привет"),
+        *((f"text/plain; charset={c}", b"plain +2AA- text", None) for c in ("utf-7", "idna", "undefined", "hex", "punycode", "none", "unicode_escape")),
+        ("text/plain; charset=utf-16", b"a", None),
+        ("image/png", b"x", None),
+    ],
+)
+def test_no_charset_stops_the_job(content_type, payload, text):
+    records = list(_derive("<urn:1>", f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n".encode() + payload))
+    assert "source-set-cookie: a\r\nsource-set-cookie: b\r\n" in records[0][-1]
+    assert len(records) == 1 + content_type.startswith("text/")
+    assert all(r[-1].encode() is not None for r in records)
+    assert text is None or records[1][-1] == text
+
+
+def test_a_record_is_written_with_its_length_and_source(spark):
+    rows = [("response", "<urn:1>", "http://a/", None, bytearray("HTTP/1.1 200 OK\r\n\r\n<p>é".encode()), "clash")]
+    made = derive_records(spark.createDataFrame(rows, "warc_type string, record_id string, target_uri string, date timestamp, block binary, refers_to string"))
+    text = made.select(serialized(made)).where("warc_type = 'conversion'").first()[0]
+    head, _, block = text.partition("\r\n\r\n")
+    assert head.startswith("WARC/1.1\r\nWARC-Type: conversion\r\n") and "WARC-Refers-To: <urn:1>" in head
+    assert "Content-Length: 2" in head and "WARC-Date" not in head and block == "é\r\n\r\n"
+    assert derive_records(spark.createDataFrame(rows, "warc_type string, record_id string, target_uri string, date timestamp, block binary, x string").limit(0)).isEmpty()
+
+
 def test_page_text_and_archived_responses(spark):
     html = "<p>One<p hidden>no</p><ul><li>a<li>b</ul><table><tr><td>Pear<td>1<tr><td>Fig<td>22</table>"
     assert visible_text(html) == "One\n\n- a\n- b\n\nPear  1\nFig   22"
