@@ -39,8 +39,10 @@ def directions(dimension: int) -> np.ndarray:
 
 def one_bit_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs, norms, and the correction: how well the signs match the direction."""
-    norms = np.linalg.norm(vectors, axis=1)
-    rotated = (vectors / norms[:, None]) @ directions(vectors.shape[1])
+    largest = np.abs(vectors).max(axis=1)[:, None]  # squares of very small or large components aren't numbers
+    lengths = np.linalg.norm(vectors / largest, axis=1)
+    norms = lengths * largest[:, 0]
+    rotated = (vectors / largest / lengths[:, None]) @ directions(vectors.shape[1])
     return np.packbits(rotated > 0, axis=1), norms, np.abs(rotated).sum(axis=1)
 
 
@@ -62,7 +64,7 @@ def candidates(
     for centre, width in zip(far, 2 * error, strict=True):
         worst = centre + width
         limit = np.partition(worst, nearest - 1)[nearest - 1] if len(worst) > nearest else np.inf
-        out.append(np.flatnonzero(centre - width <= limit))
+        out.append(np.flatnonzero(~(centre - width > limit)))  # rows without a bound stay
     return out
 
 

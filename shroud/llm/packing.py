@@ -38,7 +38,8 @@ REMEMBERED = 200_000
 
 
 @lru_cache(maxsize=4)
-def _fast_encoder(content: str) -> Encoder:
+def fast_encoder(content: str) -> Encoder:
+    """An encoder with the ids of ``shroud.llm.bpe`` that leaves the merging to a library."""
     v = vocabulary(content)
     if any(a > b for a, b in zip(v.merged_of_rank[1:], v.merged_of_rank[2:])):
         raise ValueError("the vocabulary's ids must be in merge order")
@@ -58,7 +59,7 @@ def tokenize(docs: DataFrame, vocabulary_file: str, key: str, source: str, text:
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _fast_encoder(content.value), TaskContext.get().partitionId()
+        encoder, part = fast_encoder(content.value), TaskContext.get().partitionId()
         sent: Counter[str] = Counter()
         row = 0
         for batch in batches:

@@ -1,7 +1,7 @@
 """Token counts under a unigram model, without tokenizing every word anew.
 
 A text's pre-tokens are segmented into the vocabulary pieces of highest total
-score. The distinct pre-tokens of a batch form a trie: in sorted order they
+score. Scores come from how often pieces occur in the corpus. The distinct pre-tokens of a batch form a trie: in sorted order they
 visit it depth first, so the forward scores along the current path are kept
 and each shared prefix is scored once. The token counts at the ends of words are
 remembered, and a text's count is the sum over its words.
@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shroud.llm.bpe import PRE_TOKENS, read_vocabulary, vocabulary, vocabulary_path
-from shroud.llm.tables import arrow_function, table, with_results
+from shroud.llm.packing import fast_encoder
+from shroud.llm.tables import arrow_function, ship_package, table, with_results
 
 #: Unicode white space, which pre-tokens are cut at.
 _SPACE = "".join(
@@ -30,10 +32,37 @@ _TEXTS_AT_ONCE = 500
 _REMEMBERED = 2_000_000
 
 
-def rank_scores(pieces: list[bytes]) -> dict[bytes, float]:
-    """Log-probabilities by Zipf's law for pieces listed from the most common on."""
-    total = math.fsum(1 / (rank + 3) for rank in range(len(pieces)))
-    return {piece: -math.log((rank + 3) * total) for rank, piece in enumerate(pieces) if piece}
+def piece_counts(docs: DataFrame, vocabulary_file: str, text: str = "text") -> np.ndarray:
+    """How often each vocabulary piece occurs in the BPE encoding of all texts.
+
+    Tasks add up their own counts, so no more than one row for each piece and task is shuffled.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    content = spark.sparkContext.broadcast(read_vocabulary(vocabulary_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, size = fast_encoder(content.value), len(vocabulary(content.value).strings)
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for words in batch["text"]:
+                counts += np.bincount(np.frombuffer(encoder.encode(words.as_py() or ""), np.uint32), minlength=size)
+        encoder.forget()
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())], ["piece", "n"])
+
+    sums = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts = np.zeros(len(vocabulary(content.value).strings), np.int64)
+    for r in sums.collect():  # one row for each piece at most
+        counts[r.piece] = r.n
+    return counts
+
+
+def count_scores(pieces: list[bytes], counts: Iterable[int]) -> dict[bytes, float]:
+    """Log-probabilities of pieces by their counts. Each counts once more, so that those not seen have one, too."""
+    counted = [(piece, n + 1) for piece, n in zip(pieces, counts, strict=True) if piece]
+    total = sum(n for _, n in counted)
+    return {piece: math.log(n / total) for piece, n in counted}
 
 
 class ForwardCounter:
@@ -82,20 +111,23 @@ class ForwardCounter:
         return [sum(map(self.of_chunk.__getitem__, c)) for c in cut]
 
 
-@lru_cache(maxsize=2)
-def _counter(content: str) -> ForwardCounter:
-    return ForwardCounter(rank_scores(vocabulary(content).strings))
+@lru_cache(maxsize=1)
+def _counter(content: str, counts: bytes) -> ForwardCounter:
+    return ForwardCounter(count_scores(vocabulary(content).strings, np.frombuffer(counts, np.int64).tolist()))
 
 
-def count_tokens(docs: DataFrame, vocabulary_file: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary_file: str, text: str = "text", count: str = "n_tokens", counts: np.ndarray | None = None
+) -> DataFrame:
     """Add the number of tokens of each text; null and empty texts have none.
 
-    The vocabulary's pieces are scored by their place in it, from the most common on.
+    Pieces are scored by ``counts`` of each id, or else by those in all texts of ``docs``.
     """
-    content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
+    counts = piece_counts(docs, vocabulary_file, text) if counts is None else counts
+    model = docs.sparkSession.sparkContext.broadcast((read_vocabulary(vocabulary_file), counts.astype(np.int64).tobytes()))
 
     def run(texts: pa.Array) -> pa.Array:
-        counter, out = _counter(content.value), []
+        counter, out = _counter(*model.value), []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             out += counter.count_texts([t or "" for t in texts.slice(start, _TEXTS_AT_ONCE).to_pylist()])
         return pa.array(out, pa.int64())

@@ -122,11 +122,36 @@ def test_encoding_is_the_librarys_and_packing_loses_nothing(docs, empty):
     assert packing.pack(empty, path).isEmpty()
 
 
-def test_trie_counts_equal_scoring_each_word_alone():
-    counter = unigram.ForwardCounter(unigram.rank_scores([b"a", b"b", b"ab", b"abb", b"bab"]))
-    words = sorted([b"a", b"ab", b"abab", b"ababb", b"abba", b"b", b"babab"])
-    alone = [next(iter(counter.insert([w]))) for w in words]
-    assert list(counter.insert(words)) == alone
+def test_trie_counts_equal_the_best_of_all_segmentations():
+    random = np.random.default_rng(8)
+
+    def best(word: bytes, scores: dict) -> set[int]:
+        """Token counts of all segmentations with the highest score."""
+        cuts = {0: [(0.0, 0)]}
+        for end in range(1, len(word) + 1):
+            cuts[end] = [(s + scores[word[i:end]], n + 1) for i in range(end) if word[i:end] in scores for s, n in cuts[i]]
+        top = max(s for s, _ in cuts[len(word)])
+        return {n for s, n in cuts[len(word)] if s > top - 1e-9}
+
+    for _ in range(60):
+        pieces = {b"a", b"b", b"c"} | {bytes(random.choice([97, 98, 99], random.integers(2, 5)).tolist()) for _ in range(12)}
+        scores = unigram.count_scores(sorted(pieces), random.integers(0, 50, len(pieces)).tolist())
+        words = sorted({bytes(random.choice([97, 98, 99], random.integers(1, 9)).tolist()) for _ in range(40)})
+        for word, n in zip(words, unigram.ForwardCounter(scores).insert(words), strict=True):
+            assert n in best(word, scores)
+
+
+def test_token_counts_use_scores_from_all_texts(docs, empty):
+    path = bpe.vocabulary_path()
+    library = Tokenizer.from_file(path)
+    counts = np.zeros(library.get_vocab_size(), int)
+    for text in [*TEXTS, LONG]:
+        np.add.at(counts, library.encode(text or "", add_special_tokens=False).ids, 1)
+    found = unigram.piece_counts(docs, path)
+    assert found[: len(counts)].tolist() == counts.tolist()
+    rows = unigram.count_tokens(docs, path, count="n_words").collect()
+    assert all((r.n_words == 0) == (not r.text) and r.n_words <= len((r.text or "").encode()) for r in rows)
+    assert unigram.count_tokens(empty, path).isEmpty()
 
 
 def test_quality_counts_and_cutoffs(spark, docs, empty):
@@ -198,12 +223,17 @@ def test_neighbours_match_exact_search(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 16))
     vectors[7] = vectors[3]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
+    rows += [(904, [1e-170] * 16), (905, [2e-170] * 16)]  # their squares are zero
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(table, table.where(F.col("vec_id") % 100 == 3)).collect()
+    near_zero = neighbours.nearest_neighbours(table, table.where("vec_id = 904"), 1).first()
+    assert near_zero.id == 905
+    assert neighbours.nearest_neighbours(table.limit(0), table).isEmpty()
     hits = 0
     for q in range(3, 400, 100):
-        distance = np.linalg.norm(vectors - vectors[q], axis=1)
-        exact = [i for i in np.lexsort((np.arange(400), distance)) if i != q][:10]
+        others = np.vstack([vectors, np.zeros((2, 16))])
+        distance, ids = np.linalg.norm(others - vectors[q], axis=1), np.append(np.arange(400), [904, 905])
+        exact = [i for i in ids[np.lexsort((ids, distance))] if i != q][:10]
         hits += len(set(exact) & {r.id for r in found if r.query_id == q})
     assert len(found) == 40 and hits >= 36
 
