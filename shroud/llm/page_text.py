@@ -26,6 +26,13 @@ _TAG = re.compile(
 )
 _INVISIBLE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _START, _SPAN = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})"), re.compile(r"\bcolspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
+_DOWN = re.compile(r"\browspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
+#: Style rules, without those for some media only; and what an element's rules are chosen by.
+_CONDITIONAL = re.compile(r"/\*.*?\*/|@[^{};]*(?:;|\{(?:[^{}]|\{[^{}]*\})*\})", re.DOTALL)
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SIMPLE = re.compile(r"[.#]?[\w-]+\Z")
+_VISIBILITY = re.compile(r"\b(?:display|visibility)\s*:\s*([\w-]+)", re.IGNORECASE)
+_NAMES = re.compile(r"(?:^|\s)(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 _SELECTED = re.compile(r"(?:^|\s)selected(?:[\s=/]|$)", re.IGNORECASE)
 _DISABLED = re.compile(r"(?:^|\s)disabled(?:[\s=/]|$)", re.IGNORECASE)
@@ -65,7 +72,7 @@ CLOSES = {
     "optgroup": (("option", "optgroup"), ("select", "datalist")),
 }
 _PARAGRAPH = (("p",), ("td", "th", "table", "caption", "button"))
-#: Cells longer than this don't widen their column.
+#: Cells longer than this don't widen their column, so that a paragraph in a table doesn't spread the others out.
 COLUMN_WIDTH = 60
 
 
@@ -88,8 +95,29 @@ class _Flow:
         self.breaks, self.space = 0, False
 
 
-def _grid(rows: list[list[tuple[str, int]]]) -> list[str]:
-    """Rows of (text, columns) as lines with aligned columns; a cell may have several lines."""
+def _filled(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int]]]:
+    """Rows of (text, columns, rows) with empty cells where a cell of an earlier row reaches down."""
+    taken: defaultdict[int, int] = defaultdict(int)  # rows to come that a column is taken for
+    out = []
+    for row in rows:
+        cells: list[tuple[str, int]] = []
+        now, at = dict(taken), 0
+        for text, columns, down in row:
+            while now.get(at):
+                cells.append(("", 1))
+                at += 1
+            cells.append((text, columns))
+            for k in range(at, at + columns):
+                taken[k] = max(taken[k], down)
+            at += columns
+        out.append(cells)
+        taken = defaultdict(int, {k: n - 1 for k, n in taken.items() if n > 1})
+    return out
+
+
+def _grid(spanned: list[list[tuple[str, int, int]]]) -> list[str]:
+    """Rows of (text, columns, rows) as lines with aligned columns; a cell may have several lines."""
+    rows = _filled(spanned)
     widths: defaultdict[int, int] = defaultdict(int)
     for row in rows:
         at = 0
@@ -132,11 +160,12 @@ class _Page:
         self.flow, self.flows = _Flow(), []  # flows: the boxes around this one
         self.open: list[tuple[str, int]] = []
         self.count: defaultdict[str, int] = defaultdict(int)
+        self.styled_away: set[str] = set()
         self.hidden = 0
         self.lists: list[int | None] = []  # next number, or None for bullets
         self.marker = ""
         self.tables: list[list[list[tuple[str, int]]]] = []
-        self.spans: list[int] = []
+        self.spans: list[tuple[int, int]] = []
         self.selects: list[_Select] = []
 
     def text(self, text: str) -> None:
@@ -211,6 +240,8 @@ class _Page:
         if tag in VOID:
             return
         unseen = int(tag in NEVER_SHOWN) + bool(attributes and _INVISIBLE.search(attributes))
+        if self.styled_away:
+            unseen += self.is_styled_away(tag, attributes)
         if tag == "option" and self.selects and not self.selects[-1].listed:
             unseen = 0  # a closed menu shows its choice even if the open one hides it
         if self.count["svg"]:
@@ -243,11 +274,30 @@ class _Page:
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in _CELLS and self.tables:
-            span = _SPAN.search(attributes)
-            self.spans.append(max(1, int(span[1])) if span else 1)
+            span, down = _SPAN.search(attributes), _DOWN.search(attributes)
+            # No row is the thousandth below its cell; 0 stands for all rows that follow.
+            self.spans.append((max(1, int(span[1])) if span else 1, int(down[1]) or 1000 if down else 1))
             self.flows.append(self.flow)
             self.flow = _Flow()
 
+    def style(self, rules: str) -> None:
+        """Note which element names, classes and ids a style sheet hides. Other selectors have no effect."""
+        for selectors, declared in _RULE.findall(_CONDITIONAL.sub("", rules)):
+            if values := _VISIBILITY.findall(declared):
+                names = {n for s in selectors.split(",") if _SIMPLE.match(n := s.strip())}
+                if {"none", "hidden"} & set(map(str.lower, values)):
+                    self.styled_away |= names
+                else:
+                    self.styled_away -= names
+
+    def is_styled_away(self, tag: str, attributes: str) -> bool:
+        if _VISIBILITY.search(attributes):
+            return False  # an element's own style comes first
+        names = {tag}
+        for kind, *values in _NAMES.findall(attributes):
+            names |= {("#" if kind.lower() == "id" else ".") + n for n in "".join(values).split()}
+        return not names.isdisjoint(self.styled_away)
+
     def foreign(self) -> bool:
         return bool(self.count["svg"] or self.count["math"])
 
@@ -268,7 +318,7 @@ class _Page:
                 cell, self.flow = "".join(self.flow.out), self.flows.pop()
                 rows = self.tables[-1] or [[]]
                 self.tables[-1] = rows
-                rows[-1].append((cell if not self.hidden else "", self.spans.pop()))
+                rows[-1].append((cell if not self.hidden else "", *self.spans.pop()))
             elif tag == "table":
                 for line in _grid(self.tables.pop()):
                     if line.strip() and not self.hidden:
@@ -317,7 +367,10 @@ def visible_text(html: str) -> str:
         elif name in RAW:
             close = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(html, at)
             end = close.start() if close else len(html)
-            page.text(html[at:end])
+            if name == "style":
+                page.style(html[at:end])
+            else:
+                page.text(html[at:end])
             at = end
     page.text(html[at:])
     page.pop_to(0)

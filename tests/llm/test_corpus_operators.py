@@ -252,6 +252,12 @@ def test_neighbours_match_exact_search(spark):
         ("<li><select><option disabled>Choose</option><option>S</option></select>", "- S"),
         ("<select><option selected disabled hidden>Choose<option>S</select>", "Choose"),
         ("<select multiple><option>S<option>L</select>", "S\nL"),
+        ("<table><tr><td rowspan=2>A<td>b<td>c<tr><td>d<td>e<tr><td>f</table>", "A  b  c\n   d  e\nf"),
+        ("<table><tr><td>A<td rowspan=0>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "A  b  c\nd     e\nf     g"),
+        ("<table><tr><td colspan=2 rowspan=2>AB<td>c<tr><td>d</table>", "AB  c\n    d"),
+        ("<style>.h, #i {display : none} p{color:red} @media print{.s{display:none}}</style><p class='a h'>no<p id=i>no<p class=s>yes", "yes"),
+        ("<style>.h{display:none}.h{display:block}</style><p class=h>yes", "yes"),
+        ("<style>em{visibility:hidden}</style><p>a <em>no</em> b <em style='visibility:visible'>c</em>", "a b c"),
     ],
 )
 def test_page_text_shows_what_readers_see(html, text):
