@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shroud.operators import drift as D
 from shroud.operators import envelope as E
 from shroud.operators import messages as M
+from shroud.operators import outages as O
 from shroud.plans.streams import secure_stream_ingest
 from shroud.session import new_work_dir
 from shroud.sinks.lake import write_table
@@ -100,6 +101,11 @@ def pseudonymous_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.pseudonymous_activity(_parsed(spark, base_dir), read_table(spark, base_dir, "profiles"))
 
 
+def source_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every period in which a source sent nothing for more than a day, open ones included."""
+    return O.source_outages(_envelope(spark, base_dir))
+
+
 def value_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and category: how far the distribution of values has moved from the day before."""
     return D.value_drift(_parsed(spark, base_dir))

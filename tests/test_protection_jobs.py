@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -10,7 +11,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from shroud.operators import anonymity, drift, privacy
+from shroud.operators import anonymity, drift, erasure, outages, privacy
 from shroud.plans import lake, landing, messages, protection, quality, streams
 from shroud.sources import requests as RQ
 from shroud.sources.tables import read_table
@@ -153,3 +154,46 @@ def test_only_tables_without_a_failed_rule_are_published(spark, scratch):
         "good": (2, 0, True, ["id", "open"], 2), "bad": (2, 1, False, None, None), "unknown": (1, 1, False, None, None)
     }
     assert spark.table("published_test.bad").count() == 3 and spark.table("published_test.good").columns == ["id", "open"]
+
+
+def test_every_set_of_columns_is_judged(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice([1, 2, None]), draw.choice("ab"), draw.randrange(6)) for _ in range(60)]
+    found = anonymity.exposure_by_columns(spark.createDataFrame(rows, "x int, y string, z int"), ["x", "y", "z"])
+    expected = set()
+    for names in (n for k in (1, 2, 3) for n in itertools.combinations("xyz", k)):
+        sizes = Counter(tuple(r["xyz".index(c)] for c in names) for r in rows).values()
+        expected.add((",".join(names), len(sizes), sum(n == 1 for n in sizes), sum(n for n in sizes if n < 5)))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert {tuple(r)[1:] for r in anonymity.exposure_by_columns(spark.createDataFrame([], "x int"), ["x"]).collect()} == {(0, 0, 0)}
+
+
+def test_a_row_is_in_one_package_at_most(spark):
+    addresses = spark.createDataFrame([(1, "a@x"), (2, "b@x"), (1, "shared@x"), (3, "shared@x")], "person_id bigint, address string")
+    rows = [(1, 1, "b@x"), (2, None, " A@x"), (3, None, "shared@x"), (4, None, "b@x"), (5, None, None), (6, 3, "a@x")]
+    table = spark.createDataFrame(rows, "n int, person_id bigint, email string")
+    asked = spark.createDataFrame([(1,), (1,)], "person_id bigint")
+    assert {(r.n, r.owner) for r in erasure.rows_owned_by(table, asked, addresses).collect()} == {(1, 1), (2, 1)}
+
+
+def test_packages_hold_requesting_persons_rows(spark, tiny_dir):
+    found = protection.subject_access_export(spark, tiny_dir)
+    asked = {r.person_id for r in protection.persons_without_email(spark, tiny_dir).collect()}
+    changes = read_table(spark, tiny_dir, "profile_changes").filter(F.col("person_id").isin(list(asked))).select("change_id").distinct().count()
+    assert {r.person_id for r in found.collect()} == asked
+    assert found.filter("table_name = 'profile_changes'").count() >= changes
+    assert found.count() == found.select("table_name", "row_ref").distinct().count()
+
+
+@pytest.mark.parametrize("hours", [24, 30, 3])
+def test_outages_are_the_gaps_between_messages(spark, hours):
+    draw = random.Random(hours)
+    times = sorted((draw.choice("ab"), draw.randrange(0, 900_000)) for _ in range(25)) + [("c", 0), ("c", 86_400), ("c", 0)]
+    rows = spark.createDataFrame([(k, t) for k, t in times] + [(None, 950_000)], "k string, t int")
+    found = outages.source_outages(rows.select(F.col("k").cast("binary").alias("key"), F.timestamp_seconds("t").alias("timestamp")), hours)
+    expected = set()
+    for source in "abc":
+        mine = sorted({t for k, t in times if k == source})
+        expected |= {(source, a, b) for a, b in zip(mine, [*mine[1:], None]) if (950_000 if b is None else b) - a > hours * 3600}
+    seconds = found.select("source_key", F.unix_seconds("silent_from").alias("a"), F.unix_seconds("silent_to").alias("b"))
+    assert {tuple(r) for r in seconds.collect()} == expected

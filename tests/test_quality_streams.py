@@ -146,6 +146,7 @@ JOBS = {
     "apply_change_batches_at_scale": (changes.apply_change_batches_at_scale, ["profiles", "profile_changes"]),
     "profile_history": (changes.profile_history, ["profiles", "profile_changes"]),
     "activity_as_of_profile": (changes.activity_as_of_profile, ["raw_messages", "profiles", "profile_changes"]),
+    "source_outages": (messages.source_outages, ["raw_messages"]),
     "k_anonymous_profiles": (protection.k_anonymous_profiles, ["profiles"]),
     "rotate_salt": (protection.rotate_salt, ["landing_records", "raw_messages"]),
     "upsert_change_summary": (changes.upsert_change_summary, ["profiles", "profile_changes"]),
