@@ -9,19 +9,18 @@ spreads evenly even when one sender dominates the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shroud.functions import payload as P
 from shroud.functions.hashing import DEFAULT_SALT, mask_text, salted_sha256, short_token
-from shroud.functions.parsing import cents, seconds_between, utc_date
-from shroud.functions.text import normalize_category, utf8_text
+from shroud.functions.parsing import cents, parse_decimal, seconds_between, utc_date
+from shroud.functions.text import normalize_category, trim_space, utf8_text
 from shroud.operators.envelope import MESSAGE_KEY
 
 LATE_AFTER_SECONDS = 3600
-# Heavy-hitter sketch: items tracked bounds the count error by about 3.5 / 8192 of all rows.
-HEAVY_HITTER_ITEMS_TRACKED = 10000
-HEAVY_HITTER_CANDIDATES = 200
 
 
 def distinct_messages(parsed: DataFrame) -> DataFrame:
@@ -109,11 +108,37 @@ def payload_schema_drift(parsed: DataFrame) -> DataFrame:
 def quarantine_reason(parsed_with_payload: DataFrame) -> DataFrame:
     """Add ``reason``: tombstone, malformed, missing_field, bad_type, or NULL when clean."""
     payload = F.col("payload")
-    value_kind = P.field_kind(payload, "value")
+    is_number = F.coalesce(P.field_kind(payload, "value").rlike(P.NUMBER_KINDS), F.lit(False))
+    return parsed_with_payload.withColumn("reason", _reason(P.has_field(payload, "value"), is_number))
+
+
+def repair_values(parsed_with_payload: DataFrame) -> DataFrame:
+    """Repair messages that only name or write their value differently.
+
+    A field ``val`` stands for a missing ``value``, and text for a number if it is one by the rules of CSV
+    records. Adds ``reason_left``, the reason after the repairs, and ``repaired``, the value if none is left.
+    """
+    payload = F.col("payload")
+    name = F.when(P.has_field(payload, "value"), F.lit("value")).when(P.has_field(payload, "val"), F.lit("val"))
+    either = lambda read: F.when(name == "value", read(payload, "value")).when(name == "val", read(payload, "val"))
+    value = F.coalesce(either(P.number_field), parse_decimal(trim_space(either(P.string_field))))
+    reason = _reason(name.isNotNull(), value.isNotNull())
+    return parsed_with_payload.withColumns({"reason_left": reason, "repaired": F.when(reason.isNull(), value)})
+
+
+def with_values(protected: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The protected messages with the ``value`` of repaired ones; all else stays."""
+    values = repaired.select(*MESSAGE_KEY, F.col("value").alias("__value"))
+    joined = protected.join(values, MESSAGE_KEY, "left")
+    return joined.withColumn("value", F.coalesce("__value", "value")).select(*protected.columns)
+
+
+def _reason(has_value: Column, is_number: Column) -> Column:
+    payload = F.col("payload")
     active_kind = P.field_kind(payload, "is_active")
     person_kind = P.field_kind(payload, "person_id")
     bad_type = (
-        ~F.coalesce(value_kind.rlike(P.NUMBER_KINDS), F.lit(False))
+        ~is_number
         | (active_kind.isNotNull() & (active_kind != F.lit("BOOLEAN")))
         | (
             person_kind.isNotNull()
@@ -121,16 +146,15 @@ def quarantine_reason(parsed_with_payload: DataFrame) -> DataFrame:
             & ~person_kind.isin(P.INTEGER_KINDS)
         )
     )
-    reason = (
+    return (
         F.when(F.col("raw_value").isNull(), F.lit("tombstone"))
         .when(~F.col("parse_ok"), F.lit("malformed"))
         .when(
-            F.col("id").isNull() | F.col("event_time").isNull() | ~P.has_field(payload, "value"),
+            F.col("id").isNull() | F.col("event_time").isNull() | ~has_value,
             F.lit("missing_field"),
         )
         .when(bad_type, F.lit("bad_type"))
     )
-    return parsed_with_payload.withColumn("reason", reason)
 
 
 def top_message_keys(envelope: DataFrame, top_n: int = 20) -> DataFrame:
@@ -156,15 +180,16 @@ def top_message_keys(envelope: DataFrame, top_n: int = 20) -> DataFrame:
 def heavy_hitter_keys(envelope: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Senders with at least ``min_share`` of all messages, from one frequent-items sketch pass.
 
-    The sketch's count error is at most ~0.043% of all rows, so reporting
-    estimates from ``0.95 * min_share`` up catches every key at ``min_share``
+    The sketch tracks so many items that a count is off by less than ``0.05 * min_share`` of all
+    rows. Reporting estimates from ``0.95 * min_share`` up catches every key at ``min_share``
     and none below ``0.9 * min_share``.
     """
+    tracked, reported = math.ceil(100 / min_share), math.ceil(2 / min_share)
     keyed = envelope.select(utf8_text(F.col("key")).alias("source_key"))
     sketch = keyed.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(
-            f"approx_top_k(source_key, {HEAVY_HITTER_CANDIDATES}, {HEAVY_HITTER_ITEMS_TRACKED})"
+            f"approx_top_k(source_key, {reported}, {tracked})"
         ).alias("top"),
     )
     items = sketch.select("n", F.inline("top"))

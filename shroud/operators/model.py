@@ -25,6 +25,8 @@ from shroud.operators.alerts import valid_value
 FAILURE_FEATURES = ["batch_ingestion_duration", "malformed_ratio", "null_email_ratio", "late_ratio"]
 LABEL_METRIC = "success"
 HOLDOUT_MODULUS = 5
+#: Parts of the range of scores that are summed up side by side.
+SCORE_PARTS = 1000
 
 
 def run_features(metrics: DataFrame, features: Sequence[str] = FAILURE_FEATURES) -> DataFrame:
@@ -69,10 +71,13 @@ def _with_missing_flags(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def train_failure_model(
     runs: DataFrame, features: Sequence[str] = FAILURE_FEATURES, holdout_modulus: int = HOLDOUT_MODULUS
-) -> FailureModel:
+) -> FailureModel | None:
+    """Fit the model and measure it on the runs held out; None if no run to learn from has an outcome."""
     data = _with_missing_flags(runs, features)
     labeled = data.filter(F.col("failure").isNotNull())
     holdout = F.pmod(F.col("run_id"), F.lit(holdout_modulus)) == 0
+    if labeled.filter(~holdout).isEmpty():
+        return None
     model = _pipeline(features).fit(labeled.filter(~holdout))
     test = labeled.filter(holdout)
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("failure").alias("k")).first()
@@ -107,16 +112,18 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     """Exact area under the ROC curve: P(positive scores above negative), ties counting half.
 
     Rows are first reduced to one row per distinct score with its positive and
-    negative counts; the running count of negatives below each score is a
-    window over that (much smaller) summary.
+    negative counts. The negatives below a score are summed up within its part of the
+    range of scores, then over the parts before it. Scores lie between 0 and 1.
     """
     per_score = scored.groupBy(score).agg(
         F.sum(F.col(label)).alias("pos"), F.sum(F.lit(1.0) - F.col(label)).alias("neg")
-    )
-    below = F.coalesce(
-        F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)
-    )
-    totals = per_score.select(
+    ).withColumn("part", F.floor(F.col(score) * SCORE_PARTS))
+    upto = (Window.unboundedPreceding, -1)
+    parts = per_score.groupBy("part").agg(F.sum("neg").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(*upto)), F.lit(0.0)).alias("before"))
+    within = F.coalesce(F.sum("neg").over(Window.partitionBy("part").orderBy(score).rowsBetween(*upto)), F.lit(0.0))
+    below = F.col("before") + F.col("within")
+    totals = per_score.withColumn("within", within).join(parts, "part").select(
         (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("wins"), "pos", "neg"
     ).agg(F.sum("wins").alias("wins"), F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     if not totals["p"] or not totals["n"]:
@@ -124,6 +131,7 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     return float(totals["wins"] / (totals["p"] * totals["n"]))
 
 
-def score_runs(fitted: FailureModel, runs: DataFrame) -> DataFrame:
-    """p_failure for every run."""
-    return runs.select("run_id", failure_probability(fitted).alias("p_failure"))
+def score_runs(fitted: FailureModel | None, runs: DataFrame) -> DataFrame:
+    """p_failure for every run; NULL without a model."""
+    probability = F.lit(None).cast("double") if fitted is None else failure_probability(fitted)
+    return runs.select("run_id", probability.alias("p_failure"))

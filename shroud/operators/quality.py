@@ -196,12 +196,13 @@ def violations(
 ) -> DataFrame:
     """Every (failing row, row-level rule) with a row reference and the offending text.
 
-    One scan of a table finds what breaks any of its rules on single rows; each
-    uniqueness rule looks up its repeated values apart from that.
+    One scan of a table finds what breaks any of its rules on single rows, and one
+    shuffle of values finds the repeated ones of all its uniqueness rules.
     """
     spark = rules_df.sparkSession
     out = spark.createDataFrame([], "rule_id INT, table_name STRING, row_ref STRING, bad_value STRING")
     broken: dict[str, list[Column]] = {}
+    unique: dict[str, list[Column]] = {}
     for r in collect_rules(rules_df):
         if r["kind"] not in ROW_KINDS or not _applicable(r, tables):
             continue
@@ -212,14 +213,12 @@ def violations(
             bad = F.lit(None).cast("string") if r["kind"] == "not_null" else text
             broken.setdefault(name, []).append(F.when(failure_condition(df, r), F.struct(rule_id, bad.alias("bad_value"))))
             continue
-        dup_values = (
-            df.select(text.alias("v")).filter(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("v")
-        )
-        failing = df.join(dup_values, text == dup_values["v"], "left_semi")
-        out = out.unionByName(
-            failing.select(rule_id, F.lit(name).alias("table_name"), row_refs[name].alias("row_ref"), text.alias("bad_value"))
-        )
+        unique.setdefault(name, []).append(F.when(text.isNotNull(), F.struct(rule_id, text.alias("bad_value"))))
+    for name, rules in unique.items():
+        values = tables[name].select(row_refs[name].alias("row_ref"), F.explode(F.array_compact(F.array(*rules))).alias("b"))
+        values = values.select("b.rule_id", F.lit(name).alias("table_name"), "row_ref", "b.bad_value")
+        repeated = values.groupBy("rule_id", "bad_value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).drop("n")
+        out = out.unionByName(values.join(repeated, ["rule_id", "bad_value"], "left_semi"))
     for name, rules in broken.items():
         found = tables[name].select(row_refs[name].alias("row_ref"), F.explode(F.array_compact(F.array(*rules))).alias("b"))
         out = out.unionByName(found.select("b.rule_id", F.lit(name).alias("table_name"), "row_ref", "b.bad_value"))

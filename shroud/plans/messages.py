@@ -56,6 +56,25 @@ def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def repair_quarantined_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair quarantined messages that only name or write their value differently.
+
+    The protected stream table is written anew with the repaired values, in all deliveries of a message, and the
+    quarantine without the repaired messages.
+    """
+    out = new_work_dir(spark, "repair_quarantined_messages")
+    judged = M.repair_values(M.quarantine_reason(_parsed(spark, base_dir, keep_payload=True)))
+    repairs = judged.filter(F.col("reason").isNotNull()).dropDuplicates(E.MESSAGE_KEY).select(
+        *E.MESSAGE_KEY, "reason", "reason_left", F.col("repaired").alias("value"), "broker_time", "raw_value"
+    )
+    write_table(repairs, f"{out}/judged")
+    judged = spark.read.schema(repairs.schema).parquet(f"{out}/judged")
+    write_table(judged.filter(F.col("reason_left").isNotNull()).select(*E.MESSAGE_KEY, "broker_time", "reason", "raw_value"), f"{out}/quarantine")
+    protected = secure_stream_ingest(spark, base_dir)
+    write_table(M.with_values(protected, judged.filter(F.col("reason_left").isNull())), f"{out}/protected")
+    return judged.drop("broker_time", "raw_value")
+
+
 def payload_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, which payload field sets arrive and which are new."""
     return M.payload_schema_drift(_parsed(spark, base_dir, keep_payload=True))

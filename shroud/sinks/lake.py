@@ -25,12 +25,12 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` to ``path``; optionally partitioned into directories.
 
-    ``rebalance`` adds a REBALANCE hint on the partition columns so each
-    directory gets a few well-sized files instead of one file per task.
+    Rows are first gathered by partition (a REBALANCE hint, which splits large partitions), so that each
+    directory gets a few well-sized files; without ``rebalance`` it gets one file per task.
     """
     if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)

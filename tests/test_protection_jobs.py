@@ -197,3 +197,28 @@ def test_outages_are_the_gaps_between_messages(spark, hours):
         expected |= {(source, a, b) for a, b in zip(mine, [*mine[1:], None]) if (950_000 if b is None else b) - a > hours * 3600}
     seconds = found.select("source_key", F.unix_seconds("silent_from").alias("a"), F.unix_seconds("silent_to").alias("b"))
     assert {tuple(r) for r in seconds.collect()} == expected
+
+
+def test_only_values_named_or_written_differently_are_repaired(spark, tmp_path):
+    good = '"id": "a", "timestamp": "2026-03-01T00:00:00"'
+    cases = {
+        f'{{{good}, "value": 1}}': None,
+        f'{{{good}, "val": 2.5}}': ("missing_field", None, 2.5),
+        f'{{{good}, "val": " 1e1 "}}': ("missing_field", None, 10.0),
+        f'{{{good}, "value": "7.5"}}': ("bad_type", None, 7.5),
+        f'{{{good}, "value": "7,5"}}': ("bad_type", "bad_type", None),
+        f'{{{good}, "value": null, "val": 3}}': ("bad_type", "bad_type", None),
+        f'{{{good}, "val": 3, "is_active": 1}}': ("missing_field", "bad_type", None),
+        '{"id": "a", "val": 3}': ("missing_field", "missing_field", None),
+        f'{{{good}, "val": 3': ("malformed", "malformed", None),
+        None: ("tombstone", "tombstone", None),
+    }
+    rows = [(None if v is None else v.encode(), i) for i, v in enumerate(cases)] * 2
+    log = spark.createDataFrame(rows, "value binary, offset bigint").selectExpr("cast(null as binary) as key", "value", "'t' as topic", "0 as partition", "offset", "timestamp '2026-03-01' as timestamp", "0 as timestampType")
+    log.write.parquet(f"{tmp_path}/raw_messages.parquet")
+    repairs = messages.repair_quarantined_messages(spark, str(tmp_path))
+    assert {r.offset: tuple(r)[3:] for r in repairs.collect()} == {i: c for i, c in enumerate(cases.values()) if c}
+    root = repairs.inputFiles()[0].rsplit("/judged", 1)[0]
+    protected = spark.read.parquet(f"{root}/protected").groupBy("offset").agg(F.count("*").alias("n"), F.max("value").alias("v")).collect()
+    assert {r.offset: (r.n, r.v) for r in protected} == {i: (2, c[2] if c else 1.0) for i, c in enumerate(cases.values())}
+    assert spark.read.parquet(f"{root}/quarantine").count() == 6

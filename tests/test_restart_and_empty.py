@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shroud.operators import monitoring as MON
-from shroud.plans import lake, landing, messages
+from shroud.plans import lake, landing, messages, quality
 from shroud.sinks.lake import assert_not_reading, write_table
 
 
@@ -24,6 +24,14 @@ def test_tables_without_rows_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_runs_without_outcomes_get_no_probability(spark, scratch):
+    schema = "run_id bigint, job string, metric string, value double, logged_at timestamp"
+    for rows, expected in (([], []), ([(1, "j", "late_ratio", 0.5, None)], [(1, None)])):
+        folder = f"{scratch}/{len(rows)}"
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/run_metrics.parquet")
+        assert [tuple(r) for r in quality.run_failure_model(spark, folder).collect()] == expected
+
+
 def test_a_second_landing_run_lands_nothing_twice(spark, tiny_dir, scratch):
     first = landing.incremental_landing(spark, tiny_dir, f"{scratch}/landing").count()
     assert first > 0
