@@ -36,7 +36,7 @@ PRE_TOKENS = regex.compile(
 #: White space with the white space before it, or white space at the end of a text.
 _CHUNKS = regex.compile(r"\s*\S+|\s+")
 #: Pieces that a worker remembers, and the characters of the longest one.
-_REMEMBERED, _REMEMBERED_LENGTH = 1_000_000, 64
+_REMEMBERED, _REMEMBERED_LENGTH = 1_500_000, 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:

@@ -45,8 +45,9 @@ def piece_counts(docs: DataFrame, vocabulary_file: str, text: str = "text") -> n
         encoder, size = fast_encoder(content.value), len(vocabulary(content.value).strings)
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for words in batch["text"]:
-                counts += np.bincount(np.frombuffer(encoder.encode(words.as_py() or ""), np.uint32), minlength=size)
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                ids = b"".join(encoder.encode(t or "") for t in batch["text"].slice(start, _TEXTS_AT_ONCE).to_pylist())
+                counts += np.bincount(np.frombuffer(ids, np.uint32), minlength=size)
         encoder.forget()
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())], ["piece", "n"])
