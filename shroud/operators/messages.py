@@ -234,15 +234,12 @@ def approx_value_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def protected_daily_rollup(parsed: DataFrame, salt: str = DEFAULT_SALT) -> DataFrame:
-    """Per event day and category: messages, senders, persons and value in cents.
+def rollup_fields(parsed: DataFrame, salt: str, *more: Column) -> DataFrame:
+    """What the daily rollup counts, by message: ``_ok`` tells whether it counts at all.
 
-    Sender keys and person ids are replaced by salted digests in the first
-    projection, before the dedup shuffle, so no stored intermediate holds them
-    in clear; distinct digests count the same as distinct clear values. The
-    email field is never selected.
+    Sender keys and person ids are replaced by salted digests. The email field is never selected.
     """
-    hashed = parsed.select(
+    return parsed.select(
         *MESSAGE_KEY,
         F.coalesce(F.col("parse_ok") & F.col("event_time").isNotNull(), F.lit(False)).alias("_ok"),
         utc_date(F.col("event_time")).alias("day"),
@@ -250,9 +247,18 @@ def protected_daily_rollup(parsed: DataFrame, salt: str = DEFAULT_SALT) -> DataF
         salted_sha256(F.col("source_key"), salt).alias("source_digest"),
         salted_sha256(F.col("person_id"), salt).alias("person_digest"),
         "value",
+        *more,
     )
+
+
+def protected_daily_rollup(parsed: DataFrame, salt: str = DEFAULT_SALT) -> DataFrame:
+    """Per event day and category: messages, senders, persons and value in cents.
+
+    Digests are made before the dedup shuffle, so no stored intermediate holds keys or ids
+    in clear; distinct digests count the same as distinct clear values.
+    """
     return (
-        distinct_messages(hashed)
+        distinct_messages(rollup_fields(parsed, salt))
         .filter(F.col("_ok"))
         .groupBy("day", "category")
         .agg(

@@ -53,6 +53,10 @@ class ProgressRecord:
         if not self._take(n, state):
             raise RuntimeError(f"state {n} of {self.folder} exists already: another run has gone on from the same state")
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder of intermediate rows that the calling run has made itself."""
+        self._fs.delete(self._path(folder), True)
+
     def _take(self, n: int, state: dict) -> bool:
         staged, final = self._path(self.folder, f"{n}-{uuid.uuid4().hex}.tmp"), self._path(self.folder, f"{n}.json")
         out = self._fs.create(staged, True)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shroud.functions.parsing import utc_date
 from shroud.operators import drift as D
 from shroud.operators import envelope as E
 from shroud.operators import messages as M
 from shroud.operators import outages as O
+from shroud.operators.restatement import RestatedRollup
 from shroud.plans.streams import secure_stream_ingest
 from shroud.session import new_work_dir
 from shroud.sinks.lake import write_table
@@ -115,6 +119,18 @@ def protected_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.protected_daily_rollup(_parsed(spark, base_dir))
 
 
+def restate_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One run of the daily rollup for each day of the message log; returns what each run added or restated."""
+    messages = _envelope(spark, base_dir)
+    rollup = RestatedRollup(spark, new_work_dir(spark, "restate_daily_rollup"))
+    days = messages.select(utc_date(F.col("timestamp")).alias("day")).distinct().orderBy("day").collect()
+    for day in (r["day"] for r in days):
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        sent = F.col("timestamp")
+        rollup.run(messages.filter((sent >= F.lit(start)) & (sent < F.lit(start + dt.timedelta(days=1)))), day)
+    return rollup.log()
+
+
 def pseudonymous_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person token: activity joined to the profile's country."""
     return M.pseudonymous_activity(_parsed(spark, base_dir), read_table(spark, base_dir, "profiles"))
