@@ -41,6 +41,15 @@ UNWANTED_DOMAINS = "adult bet casino poker porn sex xxx".split()
 #: Hosts that fight or explain the thing they name are not of its kind.
 _AGAINST = "(?<!(?:anti|quit|stop)-)"
 _ABOUT = "(?!-?(?:addiction|awareness|education|help|prevention|recovery|therapy))"
+#: Letters of a host's overlapping pieces, by which expressions for parts of longer words are filed.
+PIECE = 5
+
+
+def pieces(part: str) -> list[str]:
+    """Tokens of every host that contains ``part``, which has at least ``PIECE`` letters."""
+    return [f"*{part[i : i + PIECE]}" for i in range(len(part) - PIECE + 1)]
+
+
 #: Verdict, expression over host and path, and literal tokens, for addresses without a site rule.
 PATTERN_RULES = [
     *(
@@ -49,7 +58,7 @@ PATTERN_RULES = [
         for word in words.split()
     ),
     *(("block", rf"^[^/]*[.]{domain}(:[0-9]*)?(/|$)", [domain]) for domain in UNWANTED_DOMAINS),
-    ("block", rf"^[^/]*{_AGAINST}({'|'.join(UNWANTED_PARTS)}){_ABOUT}[^/]*[.]", []),
+    *(("block", rf"^[^/]*{_AGAINST}{part}{_ABOUT}[^/]*[.]", pieces(part)) for part in UNWANTED_PARTS),
 ]
 _PATTERN_WEIGHT = 0
 
@@ -91,8 +100,11 @@ def rule_table(
 
 
 def address_tokens(address: Column) -> Column:
-    """Runs of ASCII letters and digits in lower case, and the empty token that every address has."""
-    return F.array_distinct(F.concat(F.array(F.lit("")), F.split(_ascii_lower(address), "[^a-z0-9]+")))
+    """Runs of ASCII letters and digits in lower case, the host's pieces, and the empty token that every address has."""
+    host = F.substring_index(address, "/", 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(host) - F.lit(PIECE - 1)))
+    parts = F.transform(starts, lambda i: F.concat(F.lit("*"), F.substring(host, i, F.lit(PIECE))))
+    return F.array_distinct(F.concat(F.array(F.lit("")), F.split(_ascii_lower(address), "[^a-z0-9]+"), parts))
 
 
 def file_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:

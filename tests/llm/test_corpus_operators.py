@@ -209,14 +209,16 @@ def test_url_rules(spark):
     assert "Python" not in judged._jdf.queryExecution().toString()
 
 
-def test_unwanted_kinds_of_hosts_are_blocked():
+def test_unwanted_kinds_of_hosts_are_blocked(spark):
     unwanted = "free-bets.example.com ads-track.example.com poker.example.net m.best-pills.example.org x.spam.example.com "
     unwanted += "sex-chat.example.net mycasino.example.com tracking.example.org lucky.bet"
     others = "alphabet.example.com adsorption.example.org stop-gambling.example.org adult-education.example.com "
     others += "anti-spam.example.com pillsbury.example.com essex.example.org govern.ad specialist.example.com"
-    fits = lambda host: any(re.search(p, f"{host}/") and set(t) <= set(re.split("[^a-z0-9]+", host)) for _, p, t in urls.PATTERN_RULES)
-    assert [h for h in unwanted.split() if not fits(h)] == []
-    assert [h for h in others.split() if fits(h)] == []
+    pages = spark.createDataFrame([(f"https://{host}",) for host in f"{unwanted} {others}".split()], "url string")
+    rules = urls.rule_table(spark, [], urls.PATTERN_RULES)
+    assert all(rule.tokens for rule in rules.collect())
+    judged = urls.judge_urls(pages, rules).where("verdict = 'block'")
+    assert {r.host for r in judged.collect()} == set(unwanted.split())
 
 
 def test_neighbours_match_exact_search(spark):
