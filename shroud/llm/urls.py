@@ -120,13 +120,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     """Add ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rule`` names the site rule that decided, if one did. Addresses that no rule
-    fits get the verdict ``otherwise``. Each distinct address is judged once.
+    fits get the verdict ``otherwise``. Each distinct address is judged once. The
+    rules are sent to all executors, so their list has to fit into memory.
     """
     host, path = host_and_path(F.col(f"`{url}`").cast("string"))
     parted = with_results(pages, {"host": host, "path": path})
     addresses = parted.select("host", "path").distinct().withColumn("address", F.concat("host", "path"))
     tokens = addresses.select("*", F.explode(address_tokens(F.col("address"))).alias("token"))
-    fitting = tokens.join(file_rules(rules, tokens), "token").where(F.expr("address rlike pattern"))
+    fitting = tokens.join(F.broadcast(file_rules(rules, tokens)), "token").where(F.expr("address rlike pattern"))
     best = fitting.groupBy(F.col("host").alias("__host"), F.col("path").alias("__path")).agg(
         F.max(F.struct("weight", "verdict", "rule")).alias("__best")
     )
