@@ -205,6 +205,13 @@ def finished_shuffles(df) -> list:
     return found
 
 
+def test_a_new_salt_sends_digests_as_bytes(spark, shuffled_joins):
+    n, hex_chars = 500, 64
+    salts = privacy.salt_map(spark.range(n).select("id"), "old", "new")
+    changed = privacy.change_salt(salts.select(F.col("old_id").alias("id")), salts)
+    assert 0 < sum(s.plan().metrics().apply("dataSize").value() for s in finished_shuffles(changed)) < n * 3 * hex_chars
+
+
 def test_rows_without_an_address_to_look_up_are_spread_over_tasks(spark, shuffled_joins):
     n = 2000
     empty = F.lit(None).cast("string").alias("email")
