@@ -321,6 +321,26 @@ def test_alerts_of_a_day_are_replaced_when_more_of_it_arrives(spark, scratch):
     assert found == [[("messages_per_day", 2.0)], []]
 
 
+def test_texts_of_messages_are_not_held_while_they_are_counted(spark, scratch):
+    """Made-up messages with long random texts."""
+    raw = spark.range(200).select(
+        F.lit(None).cast("binary").alias("key"), F.concat(F.lit("{\"note\": \""), F.randstr(10_000, 1), F.lit("\"}")).cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(datetime.datetime(2026, 3, 1)).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    held = []
+
+    class Watched(J.QualityLanding):
+        def _seen_keys(self, *args):
+            held.extend(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+            return super()._seen_keys(*args)
+
+    spark.catalog.clearCache()
+    handler = Watched(f"{scratch}/quality")
+    handler(E.parse_envelope(raw, keep_payload=True).drop("payload"), 0)
+    assert 0 < sum(held) < 500_000
+    assert handler.metrics(spark).first().n_rows == 200
+
+
 def test_hours_behind_the_watermark_are_counted_again(spark, tiny_dir, scratch):
     """Three deliveries to one job, the oldest messages last."""
     raw = spark.read.parquet(f"{tiny_dir}/raw_messages.parquet")
