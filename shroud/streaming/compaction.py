@@ -67,13 +67,17 @@ class CompactedTable:
         share = F.col("file_size") * F.col("n") / F.sum("n").over(Window.partitionBy("file_path"))
         touched = {r["day"]: r["bytes"] for r in sizes.withColumn("bytes", share).groupBy("day").agg(F.sum("bytes").alias("bytes")).collect()}
         rows = self._read([*(f for d, f in state["days"].items() if d in touched), *state["batches"]])
-        parts = F.lit(1)
+        # Each file is written by a task of its own, as a task sorts its rows in memory.
+        files, first = 0, []
         for day, size in touched.items():
-            if size > FILE_BYTES:
-                parts = F.when(F.col("__day") == day, F.lit(int(size // FILE_BYTES) + 1)).otherwise(parts)
+            n = int(size // FILE_BYTES) + 1
+            first += [F.lit(day), F.struct(F.lit(files).alias("first"), F.lit(n).alias("n"))]
+            files += n
+        of_day = F.create_map(*first)[F.col("__day")]
         folder = f"{self.root}/days/{new_run_id()}"
-        dated = rows.withColumn("__day", self.day.cast("string")).withColumn("__part", F.pmod(F.xxhash64(*self.schema.names), parts))
-        dated.repartition("__day", "__part").drop("__part").write.partitionBy("__day").parquet(folder)
+        dated = rows.withColumn("__day", self.day.cast("string"))
+        file = of_day["first"] + F.pmod(F.xxhash64(*self.schema.names), of_day["n"])
+        dated.repartitionById(files, file.cast("int")).write.partitionBy("__day").parquet(folder)
         days = {day: f"{folder}/__day={day}" for day in touched}
 
         def replace(now: dict) -> dict:
