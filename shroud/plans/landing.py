@@ -52,9 +52,12 @@ def land_records(
     ``data_path/outcome=quarantined`` the quarantine with its bad columns;
     counts are observed during the write and recorded as lineage.
     """
+    folders = ["outcome", "event_date"]
     marked = R.with_event_date(typed).withColumn(
         "outcome", F.when(R.is_landable(), "landed").otherwise("quarantined")
     )
+    # Gathered before they are counted: Spark drops what stands before a shuffle without rows, and the counts with it.
+    marked = marked.hint("rebalance", *folders)
     written = MON.observed_write(
         marked,
         {
@@ -62,7 +65,7 @@ def land_records(
             "landed": F.count_if(F.col("outcome") == "landed"),
             "quarantined": F.count_if(F.col("outcome") == "quarantined"),
         },
-        lambda df: write_table(df, data_path, partition_by=["outcome", "event_date"]),
+        lambda df: write_table(df, data_path, partition_by=folders, rebalance=False),
     )
     MON.record_lineage(
         spark, lineage_path, run_id, "land_csv_records", typed.columns,
