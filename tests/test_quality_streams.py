@@ -321,7 +321,8 @@ def test_alerts_of_a_day_are_replaced_when_more_of_it_arrives(spark, scratch):
     assert found == [[("messages_per_day", 2.0)], []]
 
 
-def test_texts_of_messages_are_not_held_while_they_are_counted(spark, scratch):
+@pytest.mark.parametrize("alerting", [False, True])
+def test_texts_of_messages_are_not_held_while_they_are_counted(spark, scratch, alerting):
     """Made-up messages with long random texts."""
     raw = spark.range(200).select(
         F.lit(None).cast("binary").alias("key"), F.concat(F.lit("{\"note\": \""), F.randstr(10_000, 1), F.lit("\"}")).cast("binary").alias("value"),
@@ -335,10 +336,13 @@ def test_texts_of_messages_are_not_held_while_they_are_counted(spark, scratch):
             return super()._seen_keys(*args)
 
     spark.catalog.clearCache()
-    handler = Watched(f"{scratch}/quality")
+    thresholds = spark.createDataFrame([("messages_per_day", None, 100.0)], "metric string, min_value double, max_value double")
+    handler = Watched(f"{scratch}/quality", thresholds if alerting else None)
     handler(E.parse_envelope(raw, keep_payload=True).drop("payload"), 0)
     assert 0 < sum(held) < 500_000
     assert handler.metrics(spark).first().n_rows == 200
+    if alerting:
+        assert [(r.metric, r.value) for r in handler.alert_rows(spark).collect()] == [("messages_per_day", 200.0)]
 
 
 def test_hours_behind_the_watermark_are_counted_again(spark, tiny_dir, scratch):
